@@ -15,8 +15,10 @@ writes after a cell's last one matter. When no ``delete_latest`` follows that
 reset, the result is simply the ``max_versions`` greatest distinct ``ts`` among
 the remaining puts, each with the value of its last put; with one kept
 version, ``delete_latest`` is a reset too. Only cells that still have a
-``delete_latest`` after their last reset are replayed step by step, one
-cell per group in ``applyInPandas``, and only from that reset on.
+``delete_latest`` after their last reset are replayed step by step, and
+only from that reset on: their writes are partitioned by cell, sorted by
+``seq`` within partitions, and streamed through ``mapInPandas`` holding one
+cell's kept versions at a time.
 
 Stores are written as new versions in new folders, range-partitioned and
 sorted by ``row_key`` so that key-range scans skip row groups.
@@ -33,35 +35,51 @@ STORE_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
 STORE_SCHEMA = "row_key string, family string, qualifier string, ts bigint, value string"
 
 
-def _replay_cell(max_versions: int):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        versions: dict[int, object] = {}
-        for op, ts, value in pdf.sort_values("seq")[["op", "ts", "value"]].itertuples(index=False):
-            if op == "put":
-                versions[int(ts)] = value
-                while len(versions) > max_versions:
-                    del versions[min(versions)]
-            elif op == "delete_latest":
-                if versions:
-                    del versions[max(versions)]
-            elif op == "delete_column":
-                versions.clear()
-        first = pdf.iloc[0]
-        n = len(versions)
-        return pd.DataFrame(
-            {
-                "row_key": pd.Series([first["row_key"]] * n, dtype=object),
-                "family": pd.Series([first["family"]] * n, dtype=object),
-                "qualifier": pd.Series([first["qualifier"]] * n, dtype=object),
-                "ts": pd.Series(list(versions.keys()), dtype="int64"),
-                "value": pd.Series(list(versions.values()), dtype=object),
-            },
-            columns=STORE_COLUMNS,
-        )
+def _replay_sorted(max_versions: int):
+    """Replay writes arriving sorted by (cell, seq), one partition at a time.
+
+    Only the current cell's kept versions (at most ``max_versions``) are held
+    in memory, so a cell with a very long history streams through without
+    being gathered into one group.
+    """
+
+    def emit(cell, versions, out):
+        for ts, value in versions.items():
+            out.append((*cell, ts, value))
+
+    def replay(batches):
+        cell, versions = None, {}
+        for pdf in batches:
+            out: list = []
+            for row_key, family, qualifier, op, ts, value in pdf[["row_key", "family", "qualifier", "op", "ts", "value"]].itertuples(index=False):
+                key = (row_key, family, qualifier)
+                if key != cell:
+                    if cell is not None:
+                        emit(cell, versions, out)
+                    cell, versions = key, {}
+                if op == "put":
+                    versions[int(ts)] = value
+                    while len(versions) > max_versions:
+                        del versions[min(versions)]
+                elif op == "delete_latest":
+                    if versions:
+                        del versions[max(versions)]
+                elif op == "delete_column":
+                    versions.clear()
+            yield _frame(out)
+        if cell is not None:
+            tail: list = []
+            emit(cell, versions, tail)
+            yield _frame(tail)
 
     return replay
 
 
+def _frame(rows: list) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=STORE_COLUMNS)
+    return frame.astype({"row_key": object, "family": object, "qualifier": object, "ts": "int64", "value": object})
+
+
 def apply_writes(writes: DataFrame, max_versions: int = 1) -> DataFrame:
     """The store after replaying ``writes`` per cell in ``seq`` order."""
     if max_versions <= 0:
@@ -91,8 +109,9 @@ def apply_writes(writes: DataFrame, max_versions: int = 1) -> DataFrame:
     stepwise = (
         live.where(F.col("_stepwise"))
         .select(*CELL, "seq", "ts", "op", "value")
-        .groupBy(*CELL)
-        .applyInPandas(_replay_cell(max_versions), STORE_SCHEMA)
+        .repartition(*CELL)
+        .sortWithinPartitions(*CELL, "seq")
+        .mapInPandas(_replay_sorted(max_versions), STORE_SCHEMA)
     )
     return simple.select(*STORE_COLUMNS).unionByName(stepwise)
 
