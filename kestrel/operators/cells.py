@@ -94,16 +94,14 @@ def apply_writes(writes: DataFrame, max_versions: int = 1) -> DataFrame:
         .where(F.col("_reset").isNull() | (F.col("seq") > F.col("_reset")))
         .withColumn("_stepwise", F.coalesce(F.col("_last_dl") > F.coalesce(F.col("_reset"), F.lit(-1)), F.lit(False)))
     )
-    simple = (
-        live.where(~F.col("_stepwise") & (F.col("op") == "put"))
-        .groupBy(*CELL, "ts")
-        .agg(F.max_by("value", "seq").alias("value"))
-    )
+    puts = live.where(~F.col("_stepwise") & (F.col("op") == "put"))
     if max_versions > 1:
+        per_version = puts.groupBy(*CELL, "ts").agg(F.max_by("value", "seq").alias("value"))
         newest = Window.partitionBy(*CELL).orderBy(F.desc("ts"))
-        simple = simple.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= max_versions).drop("_n")
+        simple = per_version.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= max_versions).drop("_n")
     else:
-        simple = simple.groupBy(*CELL).agg(F.max_by(F.struct("ts", "value"), "ts").alias("_v")).select(
+        # One kept version: the put with the greatest ts, and of those the last written.
+        simple = puts.groupBy(*CELL).agg(F.max_by(F.struct("ts", "value"), F.struct("ts", "seq")).alias("_v")).select(
             *CELL, "_v.ts", "_v.value"
         )
     stepwise = (

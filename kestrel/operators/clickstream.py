@@ -139,9 +139,10 @@ def page_hops(actions: DataFrame, bucket_chars: int = 16) -> DataFrame:
     over whole sessions would put a crawler's giant session into one task, so
     the order is cut into time buckets (the first ``bucket_chars`` characters
     of the time text; 16 means per minute, and prefix order agrees with text
-    order): pairs inside a bucket come from ``lead`` over (session, bucket), and
-    the pair that crosses from one bucket to the next comes from a second,
-    much smaller window over one summary row per (session, bucket).
+    order). One window over (session, bucket) yields the pairs inside each
+    bucket and marks each bucket's first and last row; a second window over
+    just those boundary rows (at most two per session and bucket) pairs the
+    last page of a bucket with the first page of the next one.
     """
     rows = actions.select(
         "session_id",
@@ -150,18 +151,27 @@ def page_hops(actions: DataFrame, bucket_chars: int = 16) -> DataFrame:
         F.substring("action_time", 1, bucket_chars).alias("bucket"),
     )
     inner_w = Window.partitionBy("session_id", "bucket").orderBy("t", "page")
-    inner = (
-        rows.select(F.col("page").alias("from_page"), F.lead("page").over(inner_w).alias("to_page"))
-        .where(F.col("to_page").isNotNull())
+    marked = rows.select(
+        "session_id", "bucket", "page",
+        F.lead("page").over(inner_w).alias("next_page"),
+        F.row_number().over(inner_w).alias("place"),
     )
-    edges = rows.groupBy("session_id", "bucket").agg(
-        F.min(F.struct("t", "page")).getField("page").alias("first_page"),
-        F.max(F.struct("t", "page")).getField("page").alias("last_page"),
+    inner = marked.where(F.col("next_page").isNotNull()).select(
+        F.col("page").alias("from_page"), F.col("next_page").alias("to_page")
     )
-    cross_w = Window.partitionBy("session_id").orderBy("bucket")
+    # Boundary rows: kind 0 = first row of its bucket, kind 1 = last row.
+    kinds = F.filter(
+        F.array(F.when(F.col("place") == 1, F.lit(0)), F.when(F.col("next_page").isNull(), F.lit(1))),
+        lambda k: k.isNotNull(),
+    )
+    bounds = marked.where((F.col("place") == 1) | F.col("next_page").isNull()).select(
+        "session_id", "bucket", "page", F.explode(kinds).alias("kind")
+    )
+    cross_w = Window.partitionBy("session_id").orderBy("bucket", "kind")
     cross = (
-        edges.select(F.col("last_page").alias("from_page"), F.lead("first_page").over(cross_w).alias("to_page"))
-        .where(F.col("to_page").isNotNull())
+        bounds.select("kind", F.col("page").alias("from_page"), F.lead("page").over(cross_w).alias("to_page"))
+        .where((F.col("kind") == 1) & F.col("to_page").isNotNull())
+        .select("from_page", "to_page")
     )
     return inner.unionByName(cross)
 

@@ -20,12 +20,20 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["post_id"])
 
 
+def _event_order(action: str = "action", ts: str = "ts"):
+    """Events as one sortable long: microseconds * 2, plus 1 for an unfollow.
+
+    The largest code per edge is its last event (an unfollow after a follow
+    at the same time), and an even code means that event is a follow. A
+    long keeps the per-edge maximum a hash aggregate with map-side combining.
+    """
+    return F.unix_micros(F.col(ts)) * 2 + (F.col(action) == "unfollow").cast("long")
+
+
 def current_edges(follow_events: DataFrame) -> DataFrame:
     """Edges whose last event is a follow; at equal times an unfollow comes after a follow."""
-    last = follow_events.groupBy("follower", "followee").agg(
-        F.max(F.struct("ts", (F.col("action") == "unfollow").alias("later"), F.col("action").alias("action"))).alias("last")
-    )
-    return last.where(F.col("last.action") == "follow").select("follower", "followee")
+    last = follow_events.groupBy("follower", "followee").agg(F.max(_event_order()).alias("last"))
+    return last.where(F.col("last") % 2 == 0).select("follower", "followee")
 
 
 def newest_posts(posts: DataFrame, keep: int = 2) -> DataFrame:
@@ -68,9 +76,10 @@ def user_posts(posts: DataFrame, authors: list) -> DataFrame:
 
 
 def _last_events(follow_events: DataFrame) -> DataFrame:
-    return follow_events.groupBy("follower", "followee").agg(
-        F.max(F.struct("ts", (F.col("action") == "unfollow").alias("later"), F.col("action").alias("action"))).alias("last")
-    ).select("follower", "followee", F.col("last.action").alias("action"))
+    last = follow_events.groupBy("follower", "followee").agg(F.max(_event_order()).alias("last"))
+    return last.select(
+        "follower", "followee", F.when(F.col("last") % 2 == 0, F.lit("follow")).otherwise(F.lit("unfollow")).alias("action")
+    )
 
 
 def advance_edges(edges_before: DataFrame, batch_events: DataFrame) -> DataFrame:
