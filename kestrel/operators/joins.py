@@ -128,3 +128,16 @@ SELECT o.order_id, p.product_name, o.amount FROM ({_ORDERS_SQL}) o
 LEFT JOIN (SELECT product_id, arg_max(product_name, (path, line_no)) AS product_name FROM ({_PRODUCTS_SQL}) GROUP BY 1) p
   ON o.product_id = p.product_id
 """
+
+
+def lookup_default(
+    df: DataFrame, lookup: DataFrame, key: str, value: str, order: str, default=0, max_lookup_rows: int = 1_000_000
+) -> DataFrame:
+    """Attach ``value`` from ``lookup`` by ``key``; of several entries the last by ``order`` wins, a miss gives ``default``.
+
+    The lookup is reduced to one row per key before it is broadcast, and it is
+    broadcast only while it holds at most ``max_lookup_rows`` keys.
+    """
+    last = lookup.groupBy(key).agg(F.max_by(value, order).alias("_looked_up"))
+    joined = df.join(bounded_broadcast(last, max_lookup_rows), key, "left")
+    return joined.withColumn(value, F.coalesce(F.col("_looked_up"), F.lit(default))).drop("_looked_up")

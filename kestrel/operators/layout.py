@@ -160,3 +160,19 @@ SELECT pos, post_id FROM (
   SELECT row_number() OVER (ORDER BY ts, post_id) - 1 AS pos, post_id, count(*) OVER () AS total FROM posts
 ) WHERE ((pos + 1) * 3 - 1) // total = 2
 """
+
+
+def group_collect_sorted(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """One row per ``key`` with every ``value`` of the group in ascending order, repeats kept.
+
+    Repeated values are first counted per (key, value) with a partial
+    aggregate, so duplicates never travel as separate rows; the list is
+    rebuilt from the counts. A whole group still ends in one row, as asked,
+    so a very heavy key gives a long list.
+    """
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = counted.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(value, "_n"))).alias("_vals"))
+    return grouped.select(key, F.flatten(F.transform("_vals", lambda s: F.array_repeat(s[value], s["_n"].cast("int")))).alias(out))
+
+
+GROUP_COLLECT_POST_IDS_SQL = "SELECT author, list(post_id ORDER BY post_id) AS post_ids FROM posts GROUP BY author"

@@ -78,3 +78,8 @@ def partition_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "buckets")
     lo.write_buckets(lo.bucket_by_rule(actions, "user_id", keys), out)
     return spark.read.parquet(out).groupBy(F.col("bucket").cast("int").alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def group_collect_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post id of each author, ascending, repeats kept."""
+    return lo.group_collect_sorted(read_table(spark, tables_dir, "posts"), "author", "post_id", "post_ids")

@@ -56,3 +56,9 @@ def test_resize_exact_partition_count(spark, sf_small):
 
 def test_partition_by_key_colocates(spark, sf_small):
     assert jobs.partition_by_key(spark, sf_small).agg(F.max("partitions")).first()[0] == 1
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_group_collect_post_ids(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_matches(jobs.group_collect_post_ids(spark, d), lo.GROUP_COLLECT_POST_IDS_SQL, d)
