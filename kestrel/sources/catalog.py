@@ -108,7 +108,14 @@ def drop_namespace(spark: SparkSession, namespace: str, cascade: bool = False) -
 
 
 def table_lifecycle(spark: SparkSession, rows: DataFrame, namespace: str = "ns1", location: str | None = None) -> DataFrame:
-    """The seven-step create/check/drop script on ``namespace``; one row per step."""
+    """The seven-step create/check/drop script on ``namespace``; one row per step.
+
+    The script ends by dropping the namespace with everything in it, so it
+    only runs on a namespace that does not exist yet: it drops nothing it did
+    not create.
+    """
+    if spark.catalog.databaseExists(namespace):
+        raise ValueError(f"namespace {namespace} already exists; the script only drops what it creates")
     t, t2 = f"{namespace}.t", f"{namespace}.t2"
     steps = [
         ("create_table", lambda: create_versioned_table(spark, t, rows, 1, location)),
