@@ -104,6 +104,9 @@ def apply_writes(writes: DataFrame, max_versions: int = 1) -> DataFrame:
         simple = puts.groupBy(*CELL).agg(F.max_by(F.struct("ts", "value"), F.struct("ts", "seq")).alias("_v")).select(
             *CELL, "_v.ts", "_v.value"
         )
+    if max_versions == 1:
+        # Every delete is a reset here, so no cell needs the step-by-step pass.
+        return simple.select(*STORE_COLUMNS)
     stepwise = (
         live.where(F.col("_stepwise"))
         .select(*CELL, "seq", "ts", "op", "value")
