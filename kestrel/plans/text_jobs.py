@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.functions.sql_functions import register_regex_split, sql_literal
+
 from kestrel.operators import joins as jn
 from kestrel.operators import textlogs as tx
 from kestrel.session import new_work_dir, read_table
@@ -40,9 +44,14 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.word_count(_lines(spark, tables_dir, "words"))
 
 
-def udtf_regex_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per space-separated token of each free-text line."""
-    return tx.regex_split_rows(_lines(spark, tables_dir, "words"), " ")
+def udtf_regex_split(spark: SparkSession, tables_dir: str, regex: str = " ") -> DataFrame:
+    """One row per token of each free-text line, through the registered ``regex_split`` table function."""
+    register_regex_split(spark, "regex_split")
+    view = f"words_lines_{uuid.uuid4().hex[:8]}"
+    _lines(spark, tables_dir, "words").createOrReplaceTempView(view)
+    return spark.sql(
+        f"SELECT l.path, l.line_no, t.pos, t.token FROM {view} l, LATERAL regex_split(l.line, {sql_literal(regex)}) t"
+    )
 
 
 def access_log_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,3 +124,16 @@ def test_cogroup_and_secondary_sort(spark):
     assert p1 == [("B", None, 1), ("A", None, 2), ("", "1", 3), ("", "2", 4)]
     last_wins = {r.order_id: r.product_name for r in jn.order_product_map_join(o, p).collect()}
     assert last_wins == {"1": "A", "2": "A", "3": None}
+
+
+def test_registered_table_function_equals_dataframe_split(spark):
+    from kestrel.functions.sql_functions import register_regex_split
+
+    register_regex_split(spark, "regex_split_test")
+    rows = [("w", 1, "a,,b,"), ("w", 2, ""), ("w", 3, ",,"), ("w", 4, ",x")]
+    df = spark.createDataFrame(rows, LINES)
+    df.createOrReplaceTempView("split_src_test")
+    via_sql = spark.sql("SELECT l.path, l.line_no, t.pos, t.token FROM split_src_test l, LATERAL regex_split_test(l.line, ',') t")
+    got = sorted(tuple(r) for r in via_sql.collect())
+    assert got == sorted(tuple(r) for r in tx.regex_split_rows(df, ",").collect())
+    assert ("w", 3) not in {(r[0], r[1]) for r in got}
