@@ -52,9 +52,19 @@ def ingest_new(items: DataFrame) -> DataFrame:
     )
 
 
-def generated_id(batch_id, item_no):
-    """Id given to a document ingested without one; the '-' keeps it apart from plain ids."""
-    return F.concat(F.lit("gen-"), batch_id.cast("string"), F.lit("-"), item_no.cast("string"))
+def id_prefix_unused(batches: DataFrame, prefix: str = "gen-") -> str:
+    """A prefix that no given document id starts with (longer prefixes are tried in turn).
+
+    Each try is one filtered scan of the id column that stops at the first hit.
+    """
+    while batches.where(F.col("doc_id").startswith(prefix)).limit(1).count() > 0:
+        prefix = "g" + prefix
+    return prefix
+
+
+def generated_id(batch_id, item_no, prefix: str = "gen-"):
+    """Id given to a document ingested without one: ``prefix`` then batch and item number."""
+    return F.concat(F.lit(prefix), batch_id.cast("string"), F.lit("-"), item_no.cast("string"))
 
 
 def apply_batches(batches: DataFrame) -> DataFrame:
@@ -62,9 +72,11 @@ def apply_batches(batches: DataFrame) -> DataFrame:
 
     For each given id the last writing row wins (a partial aggregate, so a
     frequently rewritten id costs one combined row per task); rows without an
-    id each become a document.
+    id each become a document under a generated id whose prefix no given id
+    uses, so generated ids never collide with given ones.
     """
     fields = ["title", "img", "price", "batch_id", "item_no"]
+    prefix = id_prefix_unused(batches)
     with_id = (
         batches.where(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
@@ -72,7 +84,7 @@ def apply_batches(batches: DataFrame) -> DataFrame:
         .select("doc_id", *[F.col(f"d.{f}").alias(f) for f in fields])
     )
     without_id = batches.where(F.col("doc_id").isNull()).select(
-        generated_id(F.col("batch_id"), F.col("item_no")).alias("doc_id"), *fields
+        generated_id(F.col("batch_id"), F.col("item_no"), prefix).alias("doc_id"), *fields
     )
     return with_id.unionByName(without_id)
 

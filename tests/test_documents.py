@@ -75,3 +75,9 @@ def test_highlight_whole_tokens_only(spark):
     hits = spark.createDataFrame([(1, 1, 1, "Tent tent-tents TENT")], "batch_id bigint, item_no int, rank int, title string")
     got = dx.highlight(hits, "tent").first().highlighted
     assert got == "<h2>Tent</h2> <h2>tent</h2>-tents <h2>TENT</h2>"
+
+
+def test_generated_ids_avoid_given_ones(spark):
+    rows = [(1, 1, "gen-1-2", "given", "", ""), (1, 2, None, "new", "", "")]
+    ids = sorted(r.doc_id for r in dx.apply_batches(spark.createDataFrame(rows, BATCH)).collect())
+    assert ids == ["gen-1-2", "ggen-1-2"]
