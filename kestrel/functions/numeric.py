@@ -17,6 +17,22 @@ def strict_bigint(col: Column | str, pattern: str = SIGNED_DIGITS) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("bigint"))
 
 
+def parse_id_list(col: Column | str) -> Column:
+    """Comma-separated integers to ``array<bigint>``; a bad token becomes a NULL element.
+
+    NULL and the text ``null`` give NULL. Pair with ``checked_id_list`` to fail on bad tokens.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    ids = F.transform(F.split(c, ",", -1), lambda t: strict_bigint(t, JAVA_LONG_TEXT))
+    return F.when(c.isNotNull() & (c != F.lit("null")), ids)
+
+
+def checked_id_list(parsed: Column, raw: Column, what: str) -> Column:
+    """``parsed`` unchanged, or a job failure naming ``raw`` when any element did not parse."""
+    bad = F.exists(parsed, lambda x: x.isNull())
+    return F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw))).otherwise(parsed)
+
+
 def id_list(col: Column | str, what: str = "id list") -> Column:
     """Comma-separated integer list to ``array<bigint>``.
 

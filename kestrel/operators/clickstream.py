@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.numeric import id_list
+from kestrel.functions.numeric import checked_id_list, id_list, parse_id_list
 
 LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
@@ -26,29 +26,33 @@ def _list_present(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit("null"))
 
 
-def _checked_timestamp(text: Column, fmt: str, what: str) -> Column:
-    parsed = F.try_to_timestamp(text, F.lit(fmt))
-    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), text))).otherwise(parsed)
-
-
 def normalize_actions(actions: DataFrame) -> DataFrame:
     """Typed actions: sentinels to NULL, id lists to arrays, times to timestamps.
 
     ``action_time`` is read as UTC wall time whatever the session time zone.
     A bad time or list token fails the job rather than passing silently.
+    Parsing and checking are two projections, so each value is parsed once.
     """
-    day = _checked_timestamp(F.col("date"), "yyyy-MM-dd", "date")
-    when = _checked_timestamp(F.concat(F.col("action_time"), F.lit(" +0000")), "yyyy-MM-dd HH:mm:ss Z", "action_time")
-    return actions.select(
-        F.to_date(F.when(day.isNotNull(), F.col("date"))).alias("date"),
+    parsed = actions.select(
+        "*",
+        F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")).alias("_day"),
+        F.try_to_timestamp(F.concat(F.col("action_time"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")).alias("_time"),
+        *[parse_id_list(c).alias(f"_{c}") for c in LIST_COLUMNS],
+    )
+
+    def checked(value: str, raw: str, what: str) -> Column:
+        return F.when(F.col(raw).isNotNull() & F.col(value).isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), F.col(raw)))).otherwise(F.col(value))
+
+    return parsed.select(
+        checked("_day", "date", "date").cast("date").alias("date"),
         "user_id",
         "session_id",
         "page_id",
-        when.alias("action_time"),
+        checked("_time", "action_time", "action_time").alias("action_time"),
         F.when(F.col("search_keyword") != F.lit("null"), F.col("search_keyword")).alias("search_keyword"),
         F.when(F.col("click_category_id") != -1, F.col("click_category_id")).alias("click_category_id"),
         F.when(F.col("click_product_id") != -1, F.col("click_product_id")).alias("click_product_id"),
-        *[id_list(c, c).alias(c) for c in LIST_COLUMNS],
+        *[checked_id_list(F.col(f"_{c}"), F.col(c), c).alias(c) for c in LIST_COLUMNS],
         "city_id",
     )
 

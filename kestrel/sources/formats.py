@@ -24,7 +24,13 @@ CSV_OPTIONS = {
 
 
 def write_modes(spark: SparkSession, df: DataFrame, folder: str, modes=("overwrite", "append", "ignore", "errorifexists")) -> DataFrame:
-    """Write ``df`` as JSON lines to ``folder`` once per save mode; report each outcome and the row count after."""
+    """Write ``df`` as JSON lines to ``folder`` once per save mode; report each outcome and the row count after.
+
+    ``folder`` must not exist yet: the overwrite step then only ever replaces
+    what this function itself wrote.
+    """
+    if _exists(spark, folder):
+        raise ValueError(f"{folder} already exists; give a new folder")
     report = []
     for mode in modes:
         existed = _exists(spark, folder)

@@ -48,7 +48,8 @@ def per_batch(stream: DataFrame, out_dir: str, checkpoint: str, fn: Callable[[Da
     """Apply ``fn`` to each micro-batch and write the result to ``<out>/batch_id=<n>``.
 
     Writing with overwrite under the batch id makes a re-run batch replace,
-    not repeat, its rows.
+    not repeat, its rows. ``out_dir`` belongs to this query and its
+    checkpoint: only batch folders the query itself wrote are ever replaced.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
