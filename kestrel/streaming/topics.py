@@ -3,10 +3,11 @@
 Record streams carry broker columns (topic, partition, offset, key, value,
 timestamp). ``read_records`` opens one from Kafka, or from a folder of files
 with the same columns. A broker may deliver a record twice after a restart;
-``distinct_records`` keeps one row per (topic, partition, offset) with
-Spark's streaming deduplication. Without a watermark that state keeps every
-key; with ``watermark`` it is bounded, at the price of dropping records that
-arrive later than the watermark allows.
+``distinct_records`` keeps one row per (topic, partition, offset). By default
+it uses Spark's streaming deduplication, whose state keeps every key (a
+``watermark`` bounds it, at the price of dropping records later than it);
+``dedupe="offsets"`` keeps only a high-water offset per topic-partition, for
+sources that deliver each partition in offset order.
 
 All windows are event-time windows on the record timestamp, aligned to the
 epoch. Aggregates run in update mode, so late records still correct their
@@ -60,16 +61,43 @@ def read_events(spark: SparkSession, fmt: str, path: str, files_per_batch: int =
     return spark.readStream.format(fmt).schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).load(path)
 
 
-def distinct_records(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One row per record (topic, partition, offset), however often it is delivered."""
+def _past_high_water(key, batches, state):
+    """Rows of one topic-partition whose offset is above the highest offset already passed."""
+    mark = state.get[0] if state.exists else -1
+    highest = mark
+    for pdf in batches:
+        fresh = pdf[pdf["offset"] > mark].drop_duplicates(["offset"])
+        if len(fresh):
+            highest = max(highest, int(fresh["offset"].max()))
+            yield fresh
+    state.update((highest,))
+
+
+def distinct_records(records: DataFrame, watermark: str | None = None, dedupe: str = "keys") -> DataFrame:
+    """One row per record (topic, partition, offset), however often it is delivered.
+
+    ``dedupe='keys'`` (default) is Spark's streaming deduplication on the
+    record key: exact for any arrival order, with state holding every key
+    (bounded by ``watermark`` when one is given). ``dedupe='offsets'`` keeps
+    one number per topic-partition, the highest offset passed so far, and
+    drops anything at or below it: state stays as small as the partition
+    count, and it is exact for sources that deliver each partition in offset
+    order, as a broker does. It runs through ``applyInPandasWithState``.
+    """
+    if dedupe == "offsets":
+        from pyspark.sql.streaming.state import GroupStateTimeout
+
+        return records.groupBy("topic", "partition").applyInPandasWithState(
+            _past_high_water, RECORD_SCHEMA, "high_water long", "append", GroupStateTimeout.NoTimeout
+        )
     if watermark:
         return records.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
     return records.dropDuplicates(RECORD_KEY)
 
 
-def ingest(records: DataFrame, topics: list[str], watermark: str | None = None) -> DataFrame:
+def ingest(records: DataFrame, topics: list[str], watermark: str | None = None, dedupe: str = "keys") -> DataFrame:
     """Distinct records of the subscribed topics, ready to land in a table."""
-    return distinct_records(records.where(F.col("topic").isin(list(topics))), watermark)
+    return distinct_records(records.where(F.col("topic").isin(list(topics))), watermark, dedupe)
 
 
 def publish_rows(records: DataFrame, target_topic: str) -> DataFrame:
@@ -113,9 +141,9 @@ def words(records: DataFrame, topic: str = "words") -> DataFrame:
     return records.where(F.col("topic") == topic).select("timestamp", F.explode(split_fields("value", " ")).alias("word"))
 
 
-def windowed_word_count(records: DataFrame, size: str = "3 seconds", watermark: str | None = None) -> DataFrame:
+def windowed_word_count(records: DataFrame, size: str = "3 seconds", watermark: str | None = None, dedupe: str = "keys") -> DataFrame:
     """Word counts per tumbling event-time window (update mode)."""
-    w = words(distinct_records(records, watermark), "words")
+    w = words(distinct_records(records, watermark, dedupe), "words")
     if watermark:
         w = w.withWatermark("timestamp", watermark)
     return w.groupBy(F.window("timestamp", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("n")).select(
@@ -123,22 +151,24 @@ def windowed_word_count(records: DataFrame, size: str = "3 seconds", watermark:
     )
 
 
-def running_word_count(records: DataFrame) -> DataFrame:
+def running_word_count(records: DataFrame, dedupe: str = "keys") -> DataFrame:
     """Running word totals over the whole stream, kept in checkpointed state without expiry."""
-    return words(distinct_records(records), "words").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return words(distinct_records(records, dedupe=dedupe), "words").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def sliding_word_rows(records: DataFrame, size: str = "9 seconds", slide: str = "3 seconds") -> DataFrame:
+def sliding_word_rows(records: DataFrame, size: str = "9 seconds", slide: str = "3 seconds", dedupe: str = "keys") -> DataFrame:
     """Every word occurrence placed in each sliding window that covers it, not aggregated."""
-    w = words(distinct_records(records), "words")
+    w = words(distinct_records(records, dedupe=dedupe), "words")
     return w.select(F.window("timestamp", size, slide).alias("w"), "word").select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word"
     )
 
 
-def sliding_sum(records: DataFrame, size: str = "9 seconds", slide: str = "3 seconds", topic: str = "numbers") -> DataFrame:
+def sliding_sum(
+    records: DataFrame, size: str = "9 seconds", slide: str = "3 seconds", topic: str = "numbers", dedupe: str = "keys"
+) -> DataFrame:
     """Sum of numeric values per sliding event-time window, all under one key."""
-    vals = distinct_records(records.where(F.col("topic") == topic)).select(
+    vals = distinct_records(records.where(F.col("topic") == topic), dedupe=dedupe).select(
         "timestamp", strict_bigint("value").alias("v")
     ).where(F.col("v").isNotNull())
     return vals.groupBy(F.window("timestamp", size, slide).alias("w")).agg(F.sum("v").alias("total")).select(

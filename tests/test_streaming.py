@@ -88,3 +88,18 @@ def test_stamp_tag_and_format(spark):
     tagged = st.tag_events(ev, "hello", "hit", "miss").collect()
     assert [r.headers for r in tagged] == [{"host": "h", "type": "hit"}, {"host": "h", "type": "miss"}]
     assert [r.line for r in st.formatted_lines(ev, "<", ">").collect()] == ["<say othello>", "<Hello �>"]
+
+
+def test_offset_high_water_dedupe_matches_key_dedupe(spark, tmp_path):
+    watched = str(tmp_path / "in")
+    # Made-up deliveries: offset 1 and 3 arrive twice, the repeat of 3 in a later file.
+    drop(spark, [rec(0, 0, "a", 0), rec(0, 1, "b c", 1), rec(0, 1, "b c", 1), rec(1, 0, "a", 2)], watched, "f0", 1)
+    drop(spark, [rec(0, 2, "c", 3), rec(0, 3, "d", 4)], watched, "f1", 2)
+    drop(spark, [rec(0, 3, "d", 4), rec(0, 4, "a", 5), rec(1, 1, "", 6)], watched, "f2", 3)
+    results = []
+    for mode in ("keys", "offsets"):
+        out, cp = str(tmp_path / f"out-{mode}"), str(tmp_path / f"cp-{mode}")
+        stream = st.running_word_count(st.read_records(spark, "parquet", watched), dedupe=mode)
+        sinks.per_batch(stream, out, cp, output_mode="update")
+        results.append(sorted(rows_of(sinks.latest_per_key(spark, out, ["word"]))))
+    assert results[0] == results[1] == sorted([("a", 3), ("b", 1), ("c", 2), ("d", 1), ("", 1)])
