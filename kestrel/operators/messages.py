@@ -142,22 +142,41 @@ def take_smallest_k(values: DataFrame, k: int = 3) -> DataFrame:
 
 
 CLICK_SCHEMA = "user_id bigint, page_id bigint, action string"
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def _typed_field(v, name: str, types: tuple[str, ...], cast: str):
+    """Field ``name`` of the parsed JSON object, NULL unless its JSON type is one of ``types``."""
+    kind = F.expr(f"schema_of_variant(variant_get({v}, '$.{name}'))")
+    return F.when(kind.isin(list(types)), F.expr(f"variant_get({v}, '$.{name}', '{cast}')"))
 
 
 def click_json_fields(messages: DataFrame, topic: str = "clicks") -> DataFrame:
     """Parse JSON click values into typed columns and render canonical JSON back.
 
-    A missing or ill-typed field is NULL; a value that is not a JSON object
-    gives all three NULL. The rendering drops NULL fields and white space.
+    Values are parsed to VARIANT so each field's JSON type can be checked: a
+    missing or ill-typed field (a quoted number, a numeric action) is NULL,
+    and a value that is not a JSON object gives all three NULL. Objects the
+    strict parser refuses (repeated keys) are read by the lenient JSON reader
+    instead. The rendering drops NULL fields and white space.
     """
     recs = distinct_records(messages.where(F.col("topic") == topic))
-    parsed = recs.select(
-        "partition", "offset", F.from_json("value", CLICK_SCHEMA, {"mode": "PERMISSIVE"}).alias("j")
-    )
-    return parsed.select(
-        "partition", "offset",
-        F.col("j.user_id").alias("user_id"), F.col("j.page_id").alias("page_id"), F.col("j.action").alias("action"),
-        F.to_json(F.struct(F.col("j.user_id").alias("user_id"), F.col("j.page_id").alias("page_id"), F.col("j.action").alias("action"))).alias("json"),
+    parsed = recs.select("partition", "offset", "value", F.expr("try_parse_json(value)").alias("_v"))
+    is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
+    lenient = F.from_json("value", CLICK_SCHEMA, {"mode": "PERMISSIVE"})
+    strict = {
+        "user_id": _typed_field("_v", "user_id", INTEGER_TYPES, "bigint"),
+        "page_id": _typed_field("_v", "page_id", INTEGER_TYPES, "bigint"),
+        "action": _typed_field("_v", "action", ("STRING",), "string"),
+    }
+    fields = [
+        F.when(F.col("_v").isNull(), lenient[name]).when(is_object, expr).alias(name)
+        for name, expr in strict.items()
+    ]
+    typed = parsed.select("partition", "offset", *fields)
+    return typed.select(
+        "partition", "offset", "user_id", "page_id", "action",
+        F.to_json(F.struct("user_id", "page_id", "action")).alias("json"),
     )
 
 
@@ -193,9 +212,11 @@ CLICK_JSON_FIELDS_SQL = """
 WITH r AS (SELECT DISTINCT "partition", "offset", value FROM topic_messages WHERE topic = 'clicks'),
 p AS (
   SELECT "partition", "offset",
-         TRY_CAST(json_extract(value, '$.user_id') AS BIGINT) AS user_id,
-         TRY_CAST(json_extract(value, '$.page_id') AS BIGINT) AS page_id,
-         json_extract_string(value, '$.action') AS action
+         CASE WHEN json_type(value, '$.user_id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(value, '$.user_id') AS BIGINT) END AS user_id,
+         CASE WHEN json_type(value, '$.page_id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(value, '$.page_id') AS BIGINT) END AS page_id,
+         CASE WHEN json_type(value, '$.action') = 'VARCHAR' THEN json_extract_string(value, '$.action') END AS action
   FROM r
 )
 SELECT "partition", "offset", user_id, page_id, action,

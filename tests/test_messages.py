@@ -68,3 +68,22 @@ def test_histogram_map(spark, sf_small):
         f"SELECT topic, count(*) FROM (SELECT DISTINCT topic, \"partition\", \"offset\" FROM '{sf_small}/topic_messages.parquet') GROUP BY 1"
     ).fetchall())
     assert m == exp
+
+
+def test_click_fields_are_typed(spark):
+    import datetime
+
+    ts = datetime.datetime(2024, 3, 1)
+    # Made-up click payloads, several deliberately malformed.
+    values = ['{"user_id":1,"page_id":2,"action":"view"}', '{"user_id":"12","page_id":2.5,"action":7}', '[{"user_id":1}]',
+              'not json', '{"action":null}', '{"page_id":3}']
+    msgs = spark.createDataFrame([("clicks", 0, i, None, v, ts) for i, v in enumerate(values)], MSG)
+    got = {r.offset: (r.user_id, r.page_id, r.action, r.json) for r in mq.click_json_fields(msgs).collect()}
+    assert got == {
+        0: (1, 2, "view", '{"user_id":1,"page_id":2,"action":"view"}'),
+        1: (None, None, None, "{}"),
+        2: (None, None, None, "{}"),
+        3: (None, None, None, "{}"),
+        4: (None, None, None, "{}"),
+        5: (None, 3, None, '{"page_id":3}'),
+    }
