@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.functions.text import split_fields
 
 NULL_TEXT = "\\N"
 
