@@ -35,6 +35,7 @@ SPECIAL = BLOCK_END | {
     "caption", "colgroup", "select", "textarea", "title", "script", "style", "template", "iframe", "frameset",
 }
 HTML_SPACE = re.compile(r"[ \t\n\f\r]+")
+UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 class Node:
@@ -110,6 +111,13 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def close(self):
+        # A tag or comment cut off by the end of input is dropped, as browsers
+        # do; the standard parser would otherwise hand it over as text.
+        if UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
 
 def parse(html: str) -> Node:
     """The document tree of ``html``; unclosed elements end at the end of input."""

@@ -81,3 +81,9 @@ def test_generated_ids_avoid_given_ones(spark):
     rows = [(1, 1, "gen-1-2", "given", "", ""), (1, 2, None, "new", "", "")]
     ids = sorted(r.doc_id for r in dx.apply_batches(spark.createDataFrame(rows, BATCH)).collect())
     assert ids == ["gen-1-2", "ggen-1-2"]
+
+
+def test_markup_cut_off_by_the_end_is_dropped():
+    # Made-up truncated page: the last tag is cut off mid-way.
+    assert extract_items('<div id="J_goodsList"><ul><li><div class="p-name">ab<em class="x') == [("ab", "", "")]
+    assert extract_items('<div id="J_goodsList"><ul><li><div class="p-name">a < b') == [("a < b", "", "")]
