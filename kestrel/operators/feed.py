@@ -149,14 +149,17 @@ def maintain_inbox(
         if prev_cut is not None:
             in_batch = in_batch & (F.col("ts") > F.lit(prev_cut))
         new_posts = posts_d.where(in_batch).dropDuplicates(["post_id"])
-        edges_after = advance_edges(edges, follow_events.where(in_batch))
-        newest_after = advance_newest(newest, new_posts, keep)
-        state_after = maintain_step(state, edges, edges_after, newest_after, new_posts, keep)
-        written = {}
-        for part, df in (("edges", edges_after), ("newest", newest_after), ("inbox", state_after)):
+
+        def saved(part: str, df: DataFrame) -> DataFrame:
             path = f"{out_dir}/{part}/batch={i}"
             df.write.mode("errorifexists").parquet(path)
-            written[part] = spark.read.parquet(path)
-        edges, newest, state = written["edges"], written["newest"], written["inbox"]
+            return spark.read.parquet(path)
+
+        # Each state is written and read back before the next step uses it,
+        # so no step recomputes another from lineage.
+        edges_after = saved("edges", advance_edges(edges, follow_events.where(in_batch)))
+        newest_after = saved("newest", advance_newest(newest, new_posts, keep))
+        state = saved("inbox", maintain_step(state, edges, edges_after, newest_after, new_posts, keep))
+        edges, newest = edges_after, newest_after
         prev_cut = cut
     return state.select(*INBOX_COLUMNS)
