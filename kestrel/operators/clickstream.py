@@ -26,19 +26,28 @@ def _list_present(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit("null"))
 
 
-def normalize_actions(actions: DataFrame) -> DataFrame:
+def normalize_actions(actions: DataFrame, on_bad: str = "fail") -> DataFrame:
     """Typed actions: sentinels to NULL, id lists to arrays, times to timestamps.
 
     ``action_time`` is read as UTC wall time whatever the session time zone.
-    A bad time or list token fails the job rather than passing silently.
-    Parsing and checking are two projections, so each value is parsed once.
+    With ``on_bad='fail'`` (default) a bad time or list token fails the job
+    rather than passing silently; with ``on_bad='drop'`` rows holding one are
+    left out. Parsing and checking are two projections, so each value is
+    parsed once.
     """
+    if on_bad not in ("fail", "drop"):
+        raise ValueError("on_bad must be 'fail' or 'drop'")
     parsed = actions.select(
         "*",
         F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")).alias("_day"),
         F.try_to_timestamp(F.concat(F.col("action_time"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")).alias("_time"),
         *[parse_id_list(c).alias(f"_{c}") for c in LIST_COLUMNS],
     )
+    if on_bad == "drop":
+        good = (F.col("date").isNull() | F.col("_day").isNotNull()) & (F.col("action_time").isNull() | F.col("_time").isNotNull())
+        for c in LIST_COLUMNS:
+            good = good & ~F.coalesce(F.exists(f"_{c}", lambda x: x.isNull()), F.lit(False))
+        parsed = parsed.where(good)
 
     def checked(value: str, raw: str, what: str) -> Column:
         return F.when(F.col(raw).isNotNull() & F.col(value).isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), F.col(raw)))).otherwise(F.col(value))

@@ -111,3 +111,11 @@ def test_result_does_not_depend_on_partitioning(spark, sf_mid):
 def test_flagship_plan_has_no_python_and_no_cartesian(spark, sf_mid):
     plan = jobs.hot_category_top_sessions(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Cartesian" not in plan and "BroadcastNestedLoop" not in plan
+
+
+def test_bad_rows_can_be_dropped_instead(spark):
+    df = spark.createDataFrame(
+        [_row("s", 1, "2024-03-01 00:00:01", orders="7,x"), _row("s", 1, "bad time"), _row("s", 2, "2024-03-01 00:00:02", orders="3")], COLS
+    )
+    got = cs.normalize_actions(df, on_bad="drop").collect()
+    assert [(r.page_id, r.order_category_ids) for r in got] == [(2, [3])]
