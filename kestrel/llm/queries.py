@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.decontamination import find_leaks
 from kestrel.llm.exact_dedup import exact_copies
 from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.packing import pack_documents
+from kestrel.llm.passage_dedup import drop_repeated_passages
 from kestrel.llm.token_files import read_token_files, write_token_files
 from kestrel.llm.tokens import tokenizer_path
+from kestrel.llm.toxicity import score_toxicity
 from kestrel.llm.url_rules import judge_urls
 from kestrel.session import new_work_dir, read_table
 
@@ -46,3 +49,23 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"))
     return read_token_files(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids, chosen by hash, never teaches and serves to measure."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = score_toxicity(read_table(spark, tables_dir, "documents"), labels)
+    predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy of one, with the score of the match."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without runs of 13 words that an earlier document holds, as counts and a digest."""
+    kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
