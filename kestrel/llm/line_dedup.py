@@ -42,16 +42,17 @@ def drop_repeated_lines(
 
     Lines are compared without white space at their ends and with A-Z
     lower-cased; shorter ones than `min_length` characters always stay. Returns
-    one row per input row: the id, `n_lines`, `n_dropped` and the remaining text
-    under the name of the text column. Null and empty texts are one empty line.
+    every input row with the remaining text and two more columns, `n_lines` and
+    `n_dropped`, in place of any of these names. Null and empty texts are one
+    empty line.
     Rows without an id lose nothing and count for nothing.
 
     Lines travel as 128-bit hashes and positions, counted in each task before
     they are shuffled; the texts themselves move once, to meet their positions.
     """
-    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("body")).withColumn(
-        "body_hash", F.xxhash64("body")
-    )
+    texts = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("id"), whole_text(text_col).alias("body")
+    ).withColumn("body_hash", F.xxhash64("body"))
     lines = (
         texts.where(F.col("id").isNotNull())
         .select("id", "body_hash", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
@@ -73,11 +74,9 @@ def drop_repeated_lines(
         .agg(F.array_sort(F.collect_set("pos")).alias("dropped"))
     )
     split = F.split("body", "\n")
+    kept = F.when(F.col("dropped").isNull(), F.col("body")).otherwise(F.array_join(_without(split, F.col("dropped")), "\n"))
+    counts = {"n_lines": F.size(split), "n_dropped": F.coalesce(F.size("dropped"), F.lit(0))}
     return texts.join(dropped, ["id", "body_hash"], "left").select(
-        F.col("id").alias(id_col),
-        F.size(split).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("dropped").isNull(), F.col("body"))
-        .otherwise(F.array_join(_without(split, F.col("dropped")), "\n"))
-        .alias(text_col),
+        *(kept.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in counts),
+        *(number.cast("long").alias(name) for name, number in counts.items()),
     )

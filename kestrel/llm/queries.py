@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.decontamination import find_leaks
 from kestrel.llm.exact_dedup import exact_copies
 from kestrel.llm.line_dedup import drop_repeated_lines
+from kestrel.llm.near_dedup import near_duplicates
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.passage_dedup import drop_repeated_passages
 from kestrel.llm.token_files import read_token_files, write_token_files
@@ -26,7 +27,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds, as counts and a digest."""
-    kept = drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    kept = drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -69,3 +70,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without runs of 13 words that an earlier document holds, as counts and a digest."""
     kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their five-word shingles; the smallest id stays."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
