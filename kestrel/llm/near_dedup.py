@@ -15,7 +15,7 @@ from kestrel.session import new_work_dir
 
 SKETCH = 32
 LEAST_OVERLAP = 13
-MARGIN = 0.35
+MARGIN = 0.3
 SETS = "block int, id bigint, n bigint, sum1 bigint, sum2 bigint"
 CANDIDATES = "id bigint, n bigint, rare bigint, sketch array<bigint>, shingles array<bigint>"
 
@@ -57,18 +57,28 @@ def _linked(both: Column, left: Column, right: Column, percent: int) -> Column:
     return 100 * both >= percent * (left + right - both)
 
 
+def _can_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and shingles that no other document holds leave room for a link."""
+    most = F.least(*(F.col(f"n_{x}") - F.col(f"rare_{x}") for x in (a, b)))
+    return _linked(most, F.col(f"n_{a}"), F.col(f"n_{b}"), percent)
+
+
+def _look_alike(a: str, b: str, percent: int) -> Column:
+    """Whether the similarity estimated from the union's sketch is near enough to compare whole sets."""
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
+    shared = F.size(F.array_intersect(union, F.array_intersect(a, b)))
+    return shared >= (percent / 100 - MARGIN) * F.size(union)
+
+
 def _confirm(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (`a`, `b`), those whose whole sets are similar enough; sketches spare most others the comparison."""
     light = documents.select("id", "n", "sketch")
     left = light.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("s_a"))
     right = light.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("s_b"))
-    union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH)
-    shared = F.size(F.array_intersect(union, F.array_intersect("s_a", "s_b")))
     near = (
         pairs.join(left, "a")
         .join(right, "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(shared >= (percent / 100 - MARGIN) * F.size(union))
+        .where(_look_alike("s_a", "s_b", percent))
         .select("a", "b", "n_a", "n_b")
     )
     whole = documents.select("id", "shingles")
@@ -146,24 +156,33 @@ def _links(documents: DataFrame, percent: int, path: str) -> DataFrame:
     lists = postings.groupBy("value").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("rare", "id")).alias("hub"))
     ranked = (
         postings.join(lists.where("size > 1"), "value", "left")
-        .groupBy("id", "n")
+        .groupBy("id", "n", "rare")
         .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("size", F.lit(1)).alias("size"), "value", F.col("hub.id").alias("hub")))).alias("all"))
     )
     needed = F.least(F.lit(LEAST_OVERLAP), F.ceil(F.col("n") * percent / 100)).cast("int")
     rarest = F.slice("all", 1, F.size("all") - needed + 1)
-    ranked.select("id", F.explode(rarest).alias("p")).where("p.size > 1").select("id", "p.value", "p.hub").write.parquet(f"{path}/postings")
-    postings = spark.read.schema("id bigint, value bigint, hub bigint").parquet(f"{path}/postings")
+    posted = ranked.select("id", "n", "rare", rarest.alias("keys")).withColumn("p", F.explode("keys")).where("p.size > 1")
+    posted.select("id", "n", "rare", "p.value", "p.hub", F.col("keys.value").alias("keys")).write.parquet(f"{path}/postings")
+    schema = "id bigint, n bigint, rare bigint, value bigint, hub bigint, keys array<bigint>"
+    postings = spark.read.schema(schema).parquet(f"{path}/postings")
 
     pairs = postings.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     _confirm(pairs, documents, percent).write.parquet(f"{path}/first")
     first = spark.read.schema("a bigint, b bigint").parquet(f"{path}/first")
     names = smallest_reachable(first)
     named = postings.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = named.join(documents.select("id", "sketch"), "id")
     unlike = named.join(first.select(F.col("a").alias("id"), F.col("b").alias("hub")), ["id", "hub"], "left_anti").where("id <> hub")
+    left, right = (
+        rows.select("value", "hub", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "rare", "component", "keys", "sketch")))
+        for rows, x in ((unlike, "a"), (named, "b"))
+    )
     rest = (
-        unlike.select(F.col("id").alias("a"), "value", "hub", F.col("component").alias("c"))
-        .join(named.select(F.col("id").alias("b"), "value", F.col("component").alias("d")), "value")
-        .where("c <> d and b <> hub")
+        left.join(right.drop("hub"), "value")
+        .where("component_a <> component_b and id_b <> hub")
+        .where(F.array_intersect("keys_a", "keys_b")[0] == F.col("value"))  # once for each pair
+        .where(_can_link("a", "b", percent) & _look_alike("sketch_a", "sketch_b", percent))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
