@@ -116,3 +116,8 @@ class Words:
         first = np.arange(len(self.starts))
         first = first[first + length <= last]
         return first, range_hashes(self.hashes, first, first + length)
+
+
+def byte_weights():
+    """A random odd number for each byte, from which hashes are made."""
+    return _tables()[2]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.byte_dedup import drop_repeated_bytes
 from kestrel.llm.decontamination import find_leaks
 from kestrel.llm.exact_dedup import exact_copies
 from kestrel.llm.line_dedup import drop_repeated_lines
@@ -75,3 +76,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their five-word shingles; the smallest id stays."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without strings of 100 bytes that stand earlier in the corpus, as counts and a digest."""
+    kept = drop_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
