@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal integer text: an optional minus sign and digits, nothing else.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+# Decimal integer text: an optional minus sign and digits, nothing else, no final line break either.
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 # Decimal integer text as Java's Long.parseLong reads it: optional sign and digits.
-JAVA_LONG_TEXT = r"^[+-]?[0-9]+$"
+JAVA_LONG_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strict_bigint(col: Column | str, pattern: str = SIGNED_DIGITS) -> Column:

@@ -13,16 +13,6 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import split_fields
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unmarked and the planner picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def order_lines(lines: DataFrame) -> DataFrame:
     """(path, line_no, order_id, product_id, amount int) of well-formed order lines."""
     f = split_fields("line", "\t")
@@ -55,18 +45,16 @@ def order_product_reduce_join(orders: DataFrame, products: DataFrame) -> DataFra
     return orders.join(names.hint("merge"), "product_id").select("order_id", "product_name", "amount")
 
 
-def order_product_map_join(orders: DataFrame, products: DataFrame, max_lookup_rows: int = 1_000_000) -> DataFrame:
-    """Every order line with its product name from a broadcast lookup; misses give NULL.
+def order_product_map_join(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line with its product name; misses give NULL.
 
     Of several lines for one product the last by (path, line_no) wins. The
-    lookup is broadcast only while it holds at most ``max_lookup_rows`` ids.
+    planner broadcasts the names where their size in bytes allows it.
     """
     names = products.groupBy("product_id").agg(
         F.max_by("product_name", F.struct("path", "line_no")).alias("product_name")
     )
-    return orders.join(bounded_broadcast(names, max_lookup_rows), "product_id", "left").select(
-        "order_id", "product_name", "amount"
-    )
+    return orders.join(names, "product_id", "left").select("order_id", "product_name", "amount")
 
 
 def cogroup_order_product(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -130,14 +118,11 @@ LEFT JOIN (SELECT product_id, arg_max(product_name, (path, line_no)) AS product_
 """
 
 
-def lookup_default(
-    df: DataFrame, lookup: DataFrame, key: str, value: str, order: str, default=0, max_lookup_rows: int = 1_000_000
-) -> DataFrame:
+def lookup_default(df: DataFrame, lookup: DataFrame, key: str, value: str, order: str, default=0) -> DataFrame:
     """Attach ``value`` from ``lookup`` by ``key``; of several entries the last by ``order`` wins, a miss gives ``default``.
 
-    The lookup is reduced to one row per key before it is broadcast, and it is
-    broadcast only while it holds at most ``max_lookup_rows`` keys.
+    The lookup is reduced to one row per key; the planner broadcasts it where its size allows.
     """
     last = lookup.groupBy(key).agg(F.max_by(value, order).alias("_looked_up"))
-    joined = df.join(bounded_broadcast(last, max_lookup_rows), key, "left")
+    joined = df.join(last, key, "left")
     return joined.withColumn(value, F.coalesce(F.col("_looked_up"), F.lit(default))).drop("_looked_up")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import new_work_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits.
 
 
@@ -43,6 +45,9 @@ def with_position(
     ``partitions`` range partitions (default: the shuffle partition count).
     With ``total``, the overall row count is added as a column of that name,
     taken from the same per-partition size table.
+
+    The sorted rows are written once with their partition and index: places and
+    partition sizes then come from one and the same choice of range boundaries.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -52,6 +57,9 @@ def with_position(
     tagged = sorted_rows.withColumn("_mid", mid).select(
         "*", F.shiftright("_mid", _LOCAL_BITS).alias("_part"), F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local")
     )
+    path = new_work_dir(spark, "positions")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

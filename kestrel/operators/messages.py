@@ -164,13 +164,15 @@ def click_json_fields(messages: DataFrame, topic: str = "clicks") -> DataFrame:
     parsed = recs.select("partition", "offset", "value", F.expr("try_parse_json(value)").alias("_v"))
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     lenient = F.from_json("value", CLICK_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of an array, a value cannot have text behind its object.
+    one = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})) == 1
     strict = {
         "user_id": _typed_field("_v", "user_id", INTEGER_TYPES, "bigint"),
         "page_id": _typed_field("_v", "page_id", INTEGER_TYPES, "bigint"),
         "action": _typed_field("_v", "action", ("STRING",), "string"),
     }
     fields = [
-        F.when(F.col("_v").isNull(), lenient[name]).when(is_object, expr).alias(name)
+        F.when(one & F.col("_v").isNull(), lenient[name]).when(one & is_object, expr).alias(name)
         for name, expr in strict.items()
     ]
     typed = parsed.select("partition", "offset", *fields)

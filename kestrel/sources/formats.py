@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "nullValue": "\\N",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "lineSep": "\n",
     "encoding": "UTF-8",
