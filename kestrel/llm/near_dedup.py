@@ -13,9 +13,9 @@ from kestrel.llm.components import smallest_reachable
 from kestrel.llm.shared_hashes import LAST, among, bucket_keys, find_shared, packed, runs_of, shared_keys, text_blocks
 from kestrel.session import new_work_dir
 
-SKETCH = 32
-LEAST_OVERLAP = 13
-MARGIN = 0.3
+SKETCH = 64
+LEAST_OVERLAP = 26
+MARGIN = 0.22
 SETS = "block int, id bigint, n bigint, sum1 bigint, sum2 bigint"
 CANDIDATES = "id bigint, n bigint, rare bigint, sketch array<bigint>, shingles array<bigint>"
 
