@@ -70,17 +70,21 @@ def _look_alike(a: str, b: str, percent: int) -> Column:
     return shared >= (percent / 100 - MARGIN) * F.size(union)
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (`a`, `b`), those whose whole sets are similar enough; sketches spare most others the comparison."""
+def _promising(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs (`a`, `b`), those whose sketches look alike, with the sizes of their sets."""
     light = documents.select("id", "n", "sketch")
     left = light.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("s_a"))
     right = light.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("s_b"))
-    near = (
+    return (
         pairs.join(left, "a")
         .join(right, "b")
         .where(_look_alike("s_a", "s_b", percent))
         .select("a", "b", "n_a", "n_b")
     )
+
+
+def _confirm(near: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Of pairs with the sizes of their sets, those whose whole sets are similar enough."""
     whole = documents.select("id", "shingles")
     both = F.size(F.array_intersect("x", "y"))
     return (
@@ -167,7 +171,7 @@ def _links(documents: DataFrame, percent: int, path: str) -> DataFrame:
     postings = spark.read.schema(schema).parquet(f"{path}/postings")
 
     pairs = postings.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    _confirm(pairs, documents, percent).write.parquet(f"{path}/first")
+    _confirm(_promising(pairs, documents, percent), documents, percent).write.parquet(f"{path}/first")
     first = spark.read.schema("a bigint, b bigint").parquet(f"{path}/first")
     names = smallest_reachable(first)
     named = postings.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -182,8 +186,8 @@ def _links(documents: DataFrame, percent: int, path: str) -> DataFrame:
         .where("component_a <> component_b and id_b <> hub")
         .where(F.array_intersect("keys_a", "keys_b")[0] == F.col("value"))  # once for each pair
         .where(_can_link("a", "b", percent) & _look_alike("sketch_a", "sketch_b", percent))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b")
+        .select(*(f(F.col(f"{c}a"), F.col(f"{c}b")).alias(c + x) for c in ("", "n_") for f, x in ((F.least, "a"), (F.greatest, "b"))))
         .distinct()
     )
     _confirm(rest, documents, percent).write.parquet(f"{path}/second")
