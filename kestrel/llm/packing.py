@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.arrow_text import text_slices
 from kestrel.llm.columns import whole_text
-from kestrel.llm.tokens import TextEncoder
+from kestrel.llm.tokens import text_encoder
 from kestrel.session import new_work_dir
 
 OPEN_BINS = 16_384
@@ -67,7 +67,7 @@ def token_pieces(
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for part in text_slices(batch):
                 rows = []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.arrow_text import text_slices
 from kestrel.llm.columns import whole_text
-from kestrel.llm.tokens import TextEncoder
+from kestrel.llm.tokens import text_encoder
 
 GROUP_IDS = 8 << 20
 GROUPS = (
@@ -42,7 +42,7 @@ def write_token_files(
 
         from kestrel.llm.id_coder import BLOCK, encode_blocks
 
-        encoder, file = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, file = text_encoder(tokenizer), TaskContext.get().partitionId()
         schema = pa.schema(
             [("file", pa.int32()), ("group", pa.int32()), ("ids", pa.int64()), ("documents", pa.list_(pa.int64()))]
             + [(name, pa.list_(pa.int64())) for name in ("lengths", "sizes", "checksums")]

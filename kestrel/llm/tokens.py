@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import cache
 
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_LENGTH = 48
@@ -102,3 +103,9 @@ class TextEncoder:
             else:
                 out.append(b"".join(map(cache.__getitem__, parts)))
         return out
+
+
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this Python process: tasks that run in it one after another share its known words."""
+    return TextEncoder(path)
