@@ -15,9 +15,11 @@ from kestrel.session import new_work_dir
 
 SKETCH = 64
 LEAST_OVERLAP = 26
-MARGIN = 0.22
+SAMPLE = 256
+# How far an estimate may fall short: over four standard deviations where SAMPLE cuts the union, else only chance collisions.
+MARGIN, WHOLE_MARGIN = 0.1, 0.01
 SETS = "block int, id bigint, n bigint, sum1 bigint, sum2 bigint"
-CANDIDATES = "id bigint, n bigint, rare bigint, sketch array<bigint>, shingles array<bigint>"
+CANDIDATES = "id bigint, n bigint, rare bigint, sketch array<bigint>, sample array<int>, shingles array<bigint>"
 
 
 def _shingles(column, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,17 +66,18 @@ def _can_link(a: str, b: str, percent: int) -> Column:
 
 
 def _look_alike(a: str, b: str, percent: int) -> Column:
-    """Whether the similarity estimated from the union's sketch is near enough to compare whole sets."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
+    """Whether the similarity estimated from the smallest values of the union is near enough to compare whole sets."""
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SAMPLE)
     shared = F.size(F.array_intersect(union, F.array_intersect(a, b)))
-    return shared >= (percent / 100 - MARGIN) * F.size(union)
+    margin = F.when(F.size(union) < SAMPLE, WHOLE_MARGIN).otherwise(MARGIN)
+    return shared >= (percent / 100 - margin) * F.size(union)
 
 
 def _promising(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (`a`, `b`), those whose sketches look alike, with the sizes of their sets."""
-    light = documents.select("id", "n", "sketch")
-    left = light.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("s_a"))
-    right = light.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("s_b"))
+    """Of the pairs (`a`, `b`), those whose samples look alike, with the sizes of their sets."""
+    light = documents.select("id", "n", "sample")
+    left = light.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sample").alias("s_a"))
+    right = light.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sample").alias("s_b"))
     return (
         pairs.join(left, "a")
         .join(right, "b")
@@ -132,10 +135,11 @@ def _candidates(docs: DataFrame, percent: int, length: int, id_col: str, text_co
             for start, end, lonely in zip(bounds[:-1], bounds[1:], np.add.reduceat(alone, bounds[:-1], dtype=np.int64)):
                 if 100 * (end - start - lonely) >= percent * (end - start):
                     own = hashes[start:end].view(np.int64)
-                    rows.append((ids[owner[start]], end - start, lonely, hashes[start : start + SKETCH].view(np.int64), own))
-        columns = zip(*rows) if rows else [[]] * 5
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["id", "n", "rare", "sketch", "shingles"])
+                    sample = (hashes[start : min(end, start + SAMPLE)] >> np.uint64(33)).astype(np.int32)
+                    rows.append((ids[owner[start]], end - start, lonely, own[:SKETCH], sample, own))
+        columns = zip(*rows) if rows else [[]] * 6
+        types = [pa.int64()] * 3 + [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["id", "n", "rare", "sketch", "sample", "shingles"])
 
     by_block, members = blocks.groupBy("block"), heads.select("block", "id")
     sent = by_block.cogroup(members.groupBy("block")).applyInArrow(send, "bucket int, block int, hashes binary, again binary")
@@ -175,17 +179,20 @@ def _links(documents: DataFrame, percent: int, path: str) -> DataFrame:
     first = spark.read.schema("a bigint, b bigint").parquet(f"{path}/first")
     names = smallest_reachable(first)
     named = postings.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    named = named.join(documents.select("id", "sketch"), "id")
     unlike = named.join(first.select(F.col("a").alias("id"), F.col("b").alias("hub")), ["id", "hub"], "left_anti").where("id <> hub")
+    others = named.join(unlike.select("value").distinct(), "value", "left_semi")
     left, right = (
-        rows.select("value", "hub", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "rare", "component", "keys", "sketch")))
-        for rows, x in ((unlike, "a"), (named, "b"))
+        rows.join(documents.select("id", "sample"), "id").select(
+            "value", "hub", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "rare", "component", "keys", "sample"))
+        )
+        for rows, x in ((unlike, "a"), (others, "b"))
     )
     rest = (
         left.join(right.drop("hub"), "value")
         .where("component_a <> component_b and id_b <> hub")
+        .where(_can_link("a", "b", percent))
         .where(F.array_intersect("keys_a", "keys_b")[0] == F.col("value"))  # once for each pair
-        .where(_can_link("a", "b", percent) & _look_alike("sketch_a", "sketch_b", percent))
+        .where(_look_alike("sample_a", "sample_b", percent))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b")
         .select(*(f(F.col(f"{c}a"), F.col(f"{c}b")).alias(c + x) for c in ("", "n_") for f, x in ((F.least, "a"), (F.greatest, "b"))))
         .distinct()
