@@ -26,6 +26,7 @@ WORD = re.compile(r"\w+")
 PREFIX = 4
 SIGNATURES = 4
 BLOCK = 128
+KNOWN_SCORES = 20_000
 COUNTS = "id bigint, terms array<int>, counts array<int>"
 SCORES = "id bigint, score double, evidence array<struct<id: bigint, similarity: double, toxic: int>>"
 
@@ -44,18 +45,20 @@ class ExampleIndex:
 
     def __init__(self, idf: np.ndarray, examples: list[tuple[int, int, list[int], list[int]]]):
         self.idf = idf
-        self.ids = [e[0] for e in examples]
+        self.ids = np.array([e[0] for e in examples], np.int64)
         self.toxic = np.array([e[1] for e in examples], np.int32)
         self.blocks = -(-len(examples) // BLOCK)
+        sizes = [len(e[2]) for e in examples]
+        terms = np.array([t for e in examples for t in e[2]], np.int64)
+        weights = np.concatenate([np.zeros(0), *(self.vector(e[2], e[3]) for e in examples)])
+        block, place = np.divmod(np.repeat(np.arange(len(examples)), sizes), BLOCK)
         self.largest = np.zeros((len(idf), self.blocks), np.float32)
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for number, (_, _, terms, counts) in enumerate(examples):
-            block, place = divmod(number, BLOCK)
-            for term, weight in zip(terms, self.vector(terms, counts)):
-                self.largest[term, block] = max(self.largest[term, block], weight)
-                places, weights = self.postings.setdefault((term, block), ([], []))
-                places.append(place)
-                weights.append(weight)
+        np.maximum.at(self.largest, (terms, block), weights)
+        # One list of postings per term and block, one after another; `bounds` says where each starts.
+        lists = terms * self.blocks + block
+        order = np.argsort(lists, kind="stable")
+        self.places, self.weights = place[order].astype(np.int32), weights[order]
+        self.bounds = np.searchsorted(lists[order], np.arange(len(idf) * self.blocks + 1))
 
     def vector(self, terms: list[int], counts: list[int]) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.idf[terms]
@@ -65,15 +68,16 @@ class ExampleIndex:
         """The k nearest examples as (cosine, example), best first; examples without a common term never count."""
         query = self.vector(terms, counts)
         bounds = query @ self.largest[terms]
+        lists = np.array(terms) * self.blocks
         best: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-6:
                 break
             scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, query):
-                posting = self.postings.get((term, int(block)))
-                if posting:
-                    scores[posting[0]] += weight * np.array(posting[1])
+            starts, ends = self.bounds[lists + block].tolist(), self.bounds[lists + block + 1].tolist()
+            for weight, start, end in zip(query, starts, ends):
+                if start < end:
+                    scores[self.places[start:end]] += weight * self.weights[start:end]
             found = [(float(scores[i]), int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores)]
             best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
         return best
@@ -196,22 +200,26 @@ def score_toxicity(
         import pyarrow as pa
 
         found = index.value
-        known: dict[tuple, tuple[float, list]] = {}
+        known: dict[tuple, tuple[float, np.ndarray, np.ndarray]] = {}
         for batch in batches:
             rows = []
             for terms, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
                 key = (*terms, *counts)
                 if key not in known:
                     near = found.nearest(terms, counts, neighbours) if terms else []
-                    weight = sum(s * s for s, _ in near)
-                    toxic = sum(s * s for s, e in near if found.toxic[e])
-                    evidence = [{"id": found.ids[e], "similarity": s, "toxic": int(found.toxic[e])} for s, e in near]
-                    known[key] = ((toxic + 0.2 * base) / (weight + 0.2), evidence) if near else (base, [])
+                    similar, example = np.array([s for s, _ in near], float), np.array([e for _, e in near], np.int32)
+                    toxic = (similar**2 * found.toxic[example]).sum()
+                    own = (toxic + 0.2 * base) / ((similar**2).sum() + 0.2) if near else base
+                    known[key] = (float(own), similar, example)
                 rows.append(known[key])
-            if len(known) > 100_000:
+            if len(known) > KNOWN_SCORES:
                 known.clear()
-            kind = pa.list_(pa.struct([("id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
-            columns = [batch.column("id"), pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], kind)]
+            similar, example = (np.concatenate([np.zeros(0, t), *(r[i] for r in rows)]) for i, t in ((1, float), (2, np.int32)))
+            near = pa.StructArray.from_arrays(
+                [pa.array(v) for v in (found.ids[example], similar, found.toxic[example])], ["id", "similarity", "toxic"]
+            )
+            ends = pa.array(np.cumsum([0] + [len(r[1]) for r in rows]), pa.int32())
+            columns = [batch.column("id"), pa.array([r[0] for r in rows], pa.float64()), pa.ListArray.from_arrays(ends, near)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "score", "evidence"])
 
     return counted.mapInArrow(score, SCORES).withColumnRenamed("id", id_col)
