@@ -28,8 +28,23 @@ def clicks_star_join(actions: DataFrame, cities: DataFrame, products: DataFrame)
     )
 
 
-def _area_product_counts(clicks: DataFrame) -> DataFrame:
-    return clicks.groupBy("area", "product_name").agg(F.count(F.lit(1)).alias("click_count"))
+def clicks_per_city(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
+    """Clicks of each product name in each city of each area.
+
+    The log is counted by its two ids before any join, so names are joined to
+    at most one row per (city, product) and only those rows are shuffled again.
+    """
+    pairs = (
+        actions.where(F.col("click_product_id") > -1)
+        .groupBy("city_id", F.col("click_product_id").alias("product_id"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    return (
+        pairs.join(cities.select("city_id", "city_name", "area"), "city_id")
+        .join(products.select("product_id", "product_name"), "product_id")
+        .groupBy("area", "product_name", "city_name")
+        .agg(F.sum("clicks").alias("clicks"))
+    )
 
 
 def _rank_in_area(counts: DataFrame, k: int) -> DataFrame:
@@ -39,47 +54,43 @@ def _rank_in_area(counts: DataFrame, k: int) -> DataFrame:
 
 def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """Top-k clicked product names per area by competition rank; ties may add rows."""
-    clicks = clicks_star_join(actions, cities, products)
-    return _rank_in_area(_area_product_counts(clicks), k).select("area", "product_name", "click_count", "rank")
+    per_city = clicks_per_city(actions, cities, products)
+    totals = per_city.groupBy("area", "product_name").agg(F.sum("clicks").alias("click_count"))
+    return _rank_in_area(totals, k).select("area", "product_name", "click_count", "rank")
 
 
-def city_remark(clicks: DataFrame, top: int = 2) -> DataFrame:
-    """Per (area, product_name): the share of clicks of its ``top`` leading cities.
+def city_remark(per_city: DataFrame, top: int = 2) -> DataFrame:
+    """Per (area, product_name): ``click_count`` and the share of its ``top`` leading cities.
 
-    Each leading city gives ``NAME:P%`` and a space, P = count * 100 div total;
-    with more cities than ``top``, ``其他:R%`` follows, R = 100 - sum of the P.
-    Cities are first counted per (area, product, city) with a partial
-    aggregate, so no group of raw clicks is ever held in one row; the ranking
-    keeps ``top`` rows per group before its shuffle.
+    ``per_city`` is what `clicks_per_city` returns. Each leading city gives
+    ``NAME:P%`` and a space, P = count * 100 div total; with more cities than
+    ``top``, ``其他:R%`` follows, R = 100 - sum of the P. Places and totals come
+    from one shuffle, and a product holds at most one row per city.
     """
-    per_city = clicks.groupBy("area", "product_name", "city_name").agg(F.count(F.lit(1)).alias("n"))
-    w_city = Window.partitionBy("area", "product_name").orderBy(F.desc("n"), F.asc("city_name"))
-    totals = per_city.groupBy("area", "product_name").agg(
-        F.sum("n").alias("total"), F.count(F.lit(1)).alias("cities")
-    )
-    leaders = (
-        per_city.withColumn("place", F.row_number().over(w_city))
-        .where(F.col("place") <= top)
+    by_clicks = Window.partitionBy("area", "product_name").orderBy(F.desc("clicks"), F.asc("city_name"))
+    leader = F.when(F.col("place") <= top, F.struct("place", "city_name", "clicks"))
+    products = (
+        per_city.withColumn("place", F.row_number().over(by_clicks))
         .groupBy("area", "product_name")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "city_name", "n"))).alias("leaders"))
+        .agg(
+            F.sum("clicks").alias("click_count"),
+            F.count(F.lit(1)).alias("cities"),
+            F.sort_array(F.collect_list(leader)).alias("leaders"),
+        )
     )
-    joined = leaders.join(totals, ["area", "product_name"])
-    # P = count * 100 div total (integer division, truncating toward zero).
-    pct = F.expr("transform(leaders, x -> named_struct('name', x.city_name, 'p', (x.n * 100) div total))")
-    listed = F.array_join(F.transform(pct, lambda s: F.concat(s["name"], F.lit(":"), s["p"].cast("string"), F.lit("% "))), "")
-    rest = 100 - F.aggregate(pct, F.lit(0).cast("bigint"), lambda acc, s: acc + s["p"])
-    remark = F.when(F.col("cities") > top, F.concat(listed, F.lit(f"{OTHER_LABEL}:"), rest.cast("string"), F.lit("%"))).otherwise(listed)
-    return joined.select("area", "product_name", remark.alias("city_remark"))
+    shares = F.expr("transform(leaders, x -> named_struct('name', x.city_name, 'p', (x.clicks * 100) div click_count))")
+    listed = F.array_join(F.transform(shares, lambda s: F.concat(s["name"], F.lit(":"), s["p"].cast("string"), F.lit("% "))), "")
+    rest = 100 - F.aggregate(shares, F.lit(0).cast("bigint"), lambda acc, s: acc + s["p"])
+    others = F.when(F.col("cities") > top, F.concat(F.lit(f"{OTHER_LABEL}:"), rest.cast("string"), F.lit("%"))).otherwise("")
+    return products.select("area", "product_name", "click_count", F.concat(listed, others).alias("city_remark"))
 
 
 def area_top_products_city_remark(
     actions: DataFrame, cities: DataFrame, products: DataFrame, k: int = 3, top: int = 2
 ) -> DataFrame:
     """``area_top_products`` with each kept product's leading-city remark."""
-    clicks = clicks_star_join(actions, cities, products)
-    ranked = _rank_in_area(_area_product_counts(clicks), k)
-    remarks = city_remark(clicks.join(ranked.select("area", "product_name"), ["area", "product_name"], "left_semi"), top)
-    return ranked.join(remarks, ["area", "product_name"]).select("area", "product_name", "click_count", "rank", "city_remark")
+    remarked = city_remark(clicks_per_city(actions, cities, products), top)
+    return _rank_in_area(remarked, k).select("area", "product_name", "click_count", "rank", "city_remark")
 
 
 def join_actions_cities(actions: DataFrame, cities: DataFrame, how: str) -> DataFrame:
@@ -92,45 +103,43 @@ def join_actions_cities(actions: DataFrame, cities: DataFrame, how: str) -> Data
     )
 
 
-_CLICKS_SQL = """
-  SELECT a.session_id, a.action_time, c.city_id, c.city_name, c.area, p.product_id, p.product_name
-  FROM visit_actions a
-  JOIN cities c ON a.city_id = c.city_id
-  JOIN products p ON a.click_product_id = p.product_id
-  WHERE a.click_product_id > -1
+# Reference SQL (DuckDB) over views visit_actions, cities and products.
+CLICKS_STAR_JOIN_SQL = """
+SELECT session_id, action_time, city_id, city_name, area, product_id, product_name
+FROM (SELECT *, click_product_id AS product_id FROM visit_actions WHERE click_product_id >= 0)
+JOIN cities USING (city_id) JOIN products USING (product_id)
 """
 
-# Reference SQL (DuckDB) over views visit_actions, cities and products.
-CLICKS_STAR_JOIN_SQL = _CLICKS_SQL
+_CLICKS_PER_CITY_SQL = """
+pairs AS (
+  SELECT city_id, click_product_id AS product_id, count(*) AS n
+  FROM visit_actions WHERE click_product_id >= 0 GROUP BY ALL
+), per_city AS (
+  SELECT area, product_name, city_name, sum(n) AS n
+  FROM pairs JOIN cities USING (city_id) JOIN products USING (product_id) GROUP BY ALL
+)"""
 
 AREA_TOP_PRODUCTS_SQL = f"""
-WITH c AS ({_CLICKS_SQL}),
-g AS (SELECT area, product_name, CAST(count(*) AS BIGINT) AS click_count FROM c GROUP BY 1, 2),
-r AS (SELECT *, CAST(rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS INTEGER) AS rank FROM g)
-SELECT area, product_name, click_count, rank FROM r WHERE rank <= 3
+WITH {_CLICKS_PER_CITY_SQL}
+SELECT area, product_name, sum(n)::BIGINT AS click_count,
+       (rank() OVER (PARTITION BY area ORDER BY sum(n) DESC))::INTEGER AS rank
+FROM per_city GROUP BY area, product_name QUALIFY rank <= 3
 """
 
 AREA_TOP_PRODUCTS_CITY_REMARK_SQL = f"""
-WITH c AS ({_CLICKS_SQL}),
-g AS (SELECT area, product_name, CAST(count(*) AS BIGINT) AS click_count FROM c GROUP BY 1, 2),
-r AS (SELECT *, CAST(rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS INTEGER) AS rank FROM g),
-cc AS (SELECT area, product_name, city_name, count(*) AS n FROM c GROUP BY 1, 2, 3),
-tot AS (SELECT area, product_name, sum(n) AS total, count(*) AS ncity FROM cc GROUP BY 1, 2),
-lead2 AS (
-  SELECT *, row_number() OVER (PARTITION BY area, product_name ORDER BY n DESC, city_name) AS rn FROM cc
-),
-rem AS (
-  SELECT t.area, t.product_name,
-         string_agg(x.city_name || ':' || CAST(x.n * 100 // t.total AS VARCHAR) || '% ', '' ORDER BY x.rn)
-         || CASE WHEN t.ncity > 2
-                 THEN '其他:' || CAST(100 - sum(x.n * 100 // t.total) AS VARCHAR) || '%' ELSE '' END AS city_remark
-  FROM tot t JOIN lead2 x ON t.area = x.area AND t.product_name = x.product_name
-  WHERE x.rn <= 2
-  GROUP BY t.area, t.product_name, t.total, t.ncity
+WITH {_CLICKS_PER_CITY_SQL}, products_with_cities AS (
+  SELECT area, product_name, sum(n)::BIGINT AS click_count,
+         list(city_name ORDER BY n DESC, city_name) AS names, list(n ORDER BY n DESC, city_name) AS counts
+  FROM per_city GROUP BY area, product_name
+), shares AS (
+  SELECT *, counts[1] * 100 // click_count AS p1, counts[2] * 100 // click_count AS p2 FROM products_with_cities
 )
-SELECT r.area, r.product_name, r.click_count, r.rank, rem.city_remark
-FROM r JOIN rem ON r.area = rem.area AND r.product_name = rem.product_name
-WHERE r.rank <= 3
+SELECT area, product_name, click_count,
+       (rank() OVER (PARTITION BY area ORDER BY click_count DESC))::INTEGER AS rank,
+       concat(names[1], ':', p1::BIGINT, '% ',
+              CASE WHEN len(names) > 1 THEN concat(names[2], ':', p2::BIGINT, '% ') END,
+              CASE WHEN len(names) > 2 THEN concat('其他:', (100 - p1 - p2)::BIGINT, '%') END) AS city_remark
+FROM shares QUALIFY rank <= 3
 """
 
 

@@ -24,20 +24,18 @@ def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], query: str)
     return spark.sql(query.format(**names))
 
 
-# Top three product names per area, as chained SQL over the three source tables.
+# Top three product names per area: the log is counted by id first, then named, then ranked.
 AREA_TOP_PRODUCTS_SPARK_SQL = """
-WITH clicks AS (
-  SELECT c.area, p.product_name
-  FROM {visit_actions} a
-  JOIN {cities} c ON a.city_id = c.city_id
-  JOIN {products} p ON a.click_product_id = p.product_id
-  WHERE a.click_product_id > -1
-), counted AS (
-  SELECT area, product_name, count(*) AS click_count FROM clicks GROUP BY area, product_name
-), ranked AS (
-  SELECT *, rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rank FROM counted
+WITH pairs AS (
+  SELECT city_id, click_product_id AS product_id, count(*) AS n
+  FROM {visit_actions} WHERE click_product_id >= 0 GROUP BY ALL
+), totals AS (
+  SELECT area, product_name, sum(n) AS click_count
+  FROM pairs JOIN {cities} USING (city_id) JOIN {products} USING (product_id) GROUP BY ALL
 )
-SELECT area, product_name, click_count, rank FROM ranked WHERE rank <= 3
+SELECT * FROM (
+  SELECT *, rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rank FROM totals
+) WHERE rank <= 3
 """
 
 

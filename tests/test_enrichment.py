@@ -30,8 +30,16 @@ def test_matches_reference_sql(spark, request, which, name, sql):
     [(["a", "a", "b"], "a:66% b:33% "), (["a", "b", "c"], "a:33% b:33% 其他:34%"), (["z"], "z:100% ")],
 )
 def test_city_remark_examples(spark, cities, expected):
-    clicks = spark.createDataFrame([("North", "p", c) for c in cities], "area string, product_name string, city_name string")
-    assert en.city_remark(clicks).first().city_remark == expected
+    actions = spark.createDataFrame([(ord(c), 7) for c in cities], "city_id bigint, click_product_id bigint")
+    names = spark.createDataFrame([(ord(c), c, "North") for c in "abcz"], "city_id bigint, city_name string, area string")
+    products = spark.createDataFrame([(7, "p")], "product_id bigint, product_name string")
+    row = en.city_remark(en.clicks_per_city(actions, names, products)).first()
+    assert (row.click_count, row.city_remark) == (len(cities), expected)
+
+
+def test_remark_report_reads_the_log_once(spark, sf_mid):
+    plan = jobs.area_top_products_city_remark(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial")[0].count("FileScan") == 3
 
 
 def test_competition_rank_keeps_ties(spark):
