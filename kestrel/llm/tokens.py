@@ -14,7 +14,7 @@ import re
 from array import array
 from functools import cache
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 150_000
 MAX_CACHED_WORD_LENGTH = 48
 BATCH = 20_000
 
@@ -44,7 +44,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.lower_case = self.tokenizer.normalizer is not None
+        # A full cache becomes the older one, from which words that come up again are taken back.
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _encode_word(self, word: str) -> bytes:
@@ -83,14 +85,17 @@ class TextEncoder:
         """The ids of each text, in order."""
         split = [None if "  " in text or "\0" in text else text.replace(" ", "\0 ").split("\0") for text in texts]
         if len(self.cache) > MAX_CACHED_WORDS:
-            self.cache.clear()
+            self.older, self.cache = self.cache, {}
             self.words.clear()
         cache = self.cache
         wanted: set[str] = set()
         for parts in split:
             if parts is not None:
                 wanted.update(parts)
-        own = self._encode_parts([part for part in wanted if part not in cache])
+        wanted.difference_update(cache)
+        known = {part: self.older[part] for part in wanted.intersection(self.older)}
+        cache.update(known)
+        own = self._encode_parts([part for part in wanted if part not in known])
         cache.update((part, ids) for part, ids in own.items() if len(part) <= MAX_CACHED_WORD_LENGTH)
         long = {part: ids for part, ids in own.items() if len(part) > MAX_CACHED_WORD_LENGTH}
         whole = iter(self._encode_whole([text for text, parts in zip(texts, split) if parts is None]))
