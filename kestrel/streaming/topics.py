@@ -3,26 +3,23 @@
 Record streams carry broker columns (topic, partition, offset, key, value,
 timestamp). ``read_records`` opens one from Kafka, or from a folder of files
 with the same columns. A broker may deliver a record twice after a restart;
-``distinct_records`` keeps one row per (topic, partition, offset). By default
-it uses Spark's streaming deduplication, whose state keeps every key (a
-``watermark`` bounds it, at the price of dropping records later than it);
-``dedupe="offsets"`` keeps only a high-water offset per topic-partition, for
-sources that deliver each partition in offset order.
+``distinct_records`` keeps one row per (topic, partition, offset).
 
 All windows are event-time windows on the record timestamp, aligned to the
-epoch. Aggregates run in update mode, so late records still correct their
-window; a watermark bounds the state when that matters more.
+epoch. Aggregates run in update mode without a watermark, so a record that
+arrives late still corrects its window.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.numeric import strict_bigint
 from kestrel.functions.text import split_fields
 
-RECORD_KEY = ["topic", "partition", "offset"]
 RECORD_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
 EVENT_SCHEMA = "received_at timestamp, headers map<string,string>, body binary"
 
@@ -61,43 +58,40 @@ def read_events(spark: SparkSession, fmt: str, path: str, files_per_batch: int =
     return spark.readStream.format(fmt).schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).load(path)
 
 
-def _past_high_water(key, batches, state):
-    """Rows of one topic-partition whose offset is above the highest offset already passed."""
-    mark = state.get[0] if state.exists else -1
-    highest = mark
-    for pdf in batches:
-        fresh = pdf[pdf["offset"] > mark].drop_duplicates(["offset"])
-        if len(fresh):
-            highest = max(highest, int(fresh["offset"].max()))
-            yield fresh
-    state.update((highest,))
-
-
-def distinct_records(records: DataFrame, watermark: str | None = None, dedupe: str = "keys") -> DataFrame:
-    """One row per record (topic, partition, offset), however often it is delivered.
-
-    ``dedupe='keys'`` (default) is Spark's streaming deduplication on the
-    record key: exact for any arrival order, with state holding every key
-    (bounded by ``watermark`` when one is given). ``dedupe='offsets'`` keeps
-    one number per topic-partition, the highest offset passed so far, and
-    drops anything at or below it: state stays as small as the partition
-    count, and it is exact for sources that deliver each partition in offset
-    order, as a broker does. It runs through ``applyInPandasWithState``.
+def _unseen(key, batches, state):
+    """Rows of one topic-partition whose offset lies in no range of offsets seen so far."""
+    before_all = [np.iinfo(np.int64).min]
+    starts, ends = (np.array(v, np.int64) for v in (state.get if state.exists else (before_all, before_all)))
+    for rows in batches:
+        has_offset = rows["offset"].notna().to_numpy()
+        offsets = rows["offset"].fillna(-1).to_numpy(np.int64)
+        seen = offsets <= ends[np.searchsorted(starts, offsets, "right") - 1]
+        fresh = ~has_offset | ~(seen | rows["offset"].duplicated().to_numpy())
+        if fresh.any():
+            new = offsets[fresh & has_offset]
+            order = np.argsort(np.concatenate([starts, new]))
+            starts, ends = np.concatenate([starts, new])[order], np.concatenate([ends, new])[order]
+            gap = starts[1:] > ends[:-1] + 1
+            starts, ends = starts[np.append(True, gap)], ends[np.append(gap, True)]
+            yield rows[fresh]
+    state.update((starts.tolist(), ends.tolist()))
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record (topic, partition, offset), however often and in whatever order it is delivered.
+
+    The state holds ranges of offsets per topic-partition, merged when they
+    touch: a partition read without gaps needs one range however long it runs.
+    Records without an offset all stay.
     """
-    if dedupe == "offsets":
-        from pyspark.sql.streaming.state import GroupStateTimeout
-
-        return records.groupBy("topic", "partition").applyInPandasWithState(
-            _past_high_water, RECORD_SCHEMA, "high_water long", "append", GroupStateTimeout.NoTimeout
-        )
-    if watermark:
-        return records.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return records.dropDuplicates(RECORD_KEY)
+    return records.groupBy("topic", "partition").applyInPandasWithState(
+        _unseen, RECORD_SCHEMA, "starts array<bigint>, ends array<bigint>", "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def ingest(records: DataFrame, topics: list[str], watermark: str | None = None, dedupe: str = "keys") -> DataFrame:
+def ingest(records: DataFrame, topics: list[str]) -> DataFrame:
     """Distinct records of the subscribed topics, ready to land in a table."""
-    return distinct_records(records.where(F.col("topic").isin(list(topics))), watermark, dedupe)
+    return distinct_records(records.where(F.col("topic").isin(list(topics))))
 
 
 def publish_rows(records: DataFrame, target_topic: str) -> DataFrame:
@@ -141,34 +135,29 @@ def words(records: DataFrame, topic: str = "words") -> DataFrame:
     return records.where(F.col("topic") == topic).select("timestamp", F.explode(split_fields("value", " ")).alias("word"))
 
 
-def windowed_word_count(records: DataFrame, size: str = "3 seconds", watermark: str | None = None, dedupe: str = "keys") -> DataFrame:
+def windowed_word_count(records: DataFrame, size: str = "3 seconds") -> DataFrame:
     """Word counts per tumbling event-time window (update mode)."""
-    w = words(distinct_records(records, watermark, dedupe), "words")
-    if watermark:
-        w = w.withWatermark("timestamp", watermark)
-    return w.groupBy(F.window("timestamp", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("n")).select(
+    return words(distinct_records(records)).groupBy(F.window("timestamp", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"
     )
 
 
-def running_word_count(records: DataFrame, dedupe: str = "keys") -> DataFrame:
+def running_word_count(records: DataFrame) -> DataFrame:
     """Running word totals over the whole stream, kept in checkpointed state without expiry."""
-    return words(distinct_records(records, dedupe=dedupe), "words").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return words(distinct_records(records)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def sliding_word_rows(records: DataFrame, size: str = "9 seconds", slide: str = "3 seconds", dedupe: str = "keys") -> DataFrame:
+def sliding_word_rows(records: DataFrame, size: str = "9 seconds", slide: str = "3 seconds") -> DataFrame:
     """Every word occurrence placed in each sliding window that covers it, not aggregated."""
-    w = words(distinct_records(records, dedupe=dedupe), "words")
+    w = words(distinct_records(records))
     return w.select(F.window("timestamp", size, slide).alias("w"), "word").select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word"
     )
 
 
-def sliding_sum(
-    records: DataFrame, size: str = "9 seconds", slide: str = "3 seconds", topic: str = "numbers", dedupe: str = "keys"
-) -> DataFrame:
+def sliding_sum(records: DataFrame, size: str = "9 seconds", slide: str = "3 seconds", topic: str = "numbers") -> DataFrame:
     """Sum of numeric values per sliding event-time window, all under one key."""
-    vals = distinct_records(records.where(F.col("topic") == topic), dedupe=dedupe).select(
+    vals = distinct_records(records.where(F.col("topic") == topic)).select(
         "timestamp", strict_bigint("value").alias("v")
     ).where(F.col("v").isNotNull())
     return vals.groupBy(F.window("timestamp", size, slide).alias("w")).agg(F.sum("v").alias("total")).select(
@@ -181,16 +170,10 @@ def doubled_values(batch: DataFrame) -> DataFrame:
     return batch.select("partition", "offset", F.repeat("value", 2).alias("doubled"))
 
 
-def delivery_outcomes(records: DataFrame, max_record_bytes: int = 1_048_576) -> DataFrame:
-    """Per topic, sends that a broker would accept and those it would refuse.
-
-    A send fails when the record has no value or its key and value together
-    exceed ``max_record_bytes`` (a producer's maximum request size).
-    """
-    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
-    ok = F.col("value").isNotNull() & (size <= max_record_bytes)
+def delivery_outcomes(records: DataFrame) -> DataFrame:
+    """Per topic, the sends that the broker gave an offset (``ok``) and those it did not (``failed``)."""
     return distinct_records(records).groupBy("topic").agg(
-        F.count_if(ok).alias("ok"), F.count_if(~ok).alias("failed")
+        F.count("offset").alias("ok"), F.count_if(F.col("offset").isNull()).alias("failed")
     )
 
 

@@ -90,16 +90,20 @@ def test_stamp_tag_and_format(spark):
     assert [r.line for r in st.formatted_lines(ev, "<", ">").collect()] == ["<say othello>", "<Hello �>"]
 
 
-def test_offset_high_water_dedupe_matches_key_dedupe(spark, tmp_path):
-    watched = str(tmp_path / "in")
-    # Made-up deliveries: offset 1 and 3 arrive twice, the repeat of 3 in a later file.
+def test_repeated_and_late_records_count_once(spark, tmp_path):
+    watched, out, cp = (str(tmp_path / name) for name in ("in", "out", "cp"))
+    # Made-up deliveries: repeats in one file, in a later one and out of order; offset 2 comes a day of event time late.
     drop(spark, [rec(0, 0, "a", 0), rec(0, 1, "b c", 1), rec(0, 1, "b c", 1), rec(1, 0, "a", 2)], watched, "f0", 1)
-    drop(spark, [rec(0, 2, "c", 3), rec(0, 3, "d", 4)], watched, "f1", 2)
-    drop(spark, [rec(0, 3, "d", 4), rec(0, 4, "a", 5), rec(1, 1, "", 6)], watched, "f2", 3)
-    results = []
-    for mode in ("keys", "offsets"):
-        out, cp = str(tmp_path / f"out-{mode}"), str(tmp_path / f"cp-{mode}")
-        stream = st.running_word_count(st.read_records(spark, "parquet", watched), dedupe=mode)
-        sinks.per_batch(stream, out, cp, output_mode="update")
-        results.append(sorted(rows_of(sinks.latest_per_key(spark, out, ["word"]))))
-    assert results[0] == results[1] == sorted([("a", 3), ("b", 1), ("c", 2), ("d", 1), ("", 1)])
+    drop(spark, [rec(0, 5, "e", 86_400), rec(0, 3, "d", 4)], watched, "f1", 2)
+    drop(spark, [rec(0, 3, "d", 4), rec(0, 2, "c", 3), rec(0, 4, "a", 5), rec(1, 1, "", 6)], watched, "f2", 3)
+    drop(spark, [rec(0, 4, "a", 5), rec(0, 0, "a", 0), rec(0, 6, "e", 7), rec(0, 2, "c", 3)], watched, "f3", 4)
+    sinks.per_batch(st.running_word_count(st.read_records(spark, "parquet", watched)), out, cp, output_mode="update")
+    got = sorted(rows_of(sinks.latest_per_key(spark, out, ["word"])))
+    assert got == sorted([("a", 3), ("b", 1), ("c", 2), ("d", 1), ("e", 2), ("", 1)])
+
+
+def test_sends_without_an_offset_failed(spark, tmp_path):
+    watched, out, cp = (str(tmp_path / name) for name in ("in", "out", "cp"))
+    drop(spark, [rec(0, 0, "a", 0), rec(0, None, "b", 1), rec(0, None, "b", 1), rec(0, 0, "a", 0)], watched, "f0", 1)
+    sinks.per_batch(st.delivery_outcomes(st.read_records(spark, "parquet", watched)), out, cp, output_mode="update")
+    assert [r[1:] for r in rows_of(sinks.latest_per_key(spark, out, ["topic"]))] == [(1, 2)]
