@@ -16,6 +16,7 @@ tasks.
 from __future__ import annotations
 
 import re
+from html.entities import html5
 from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -36,6 +37,23 @@ SPECIAL = BLOCK_END | {
 }
 HTML_SPACE = re.compile(r"[ \t\n\f\r]+")
 UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
+NAMED_REFERENCE = re.compile(r"&([A-Za-z][A-Za-z0-9]*)([;=]?)")
+
+
+def _keep_literal(reference: re.Match) -> str:
+    """In attributes, ``&copy=`` and ``&copyx`` are plain text: only whole names that no ``=`` follows count."""
+    name, end = reference.groups()
+    is_reference = end != "=" and name + end in html5
+    return reference[0] if is_reference else "&amp;" + reference[0][1:]
+
+
+class _Attributes(HTMLParser):
+    """Attributes of one start tag."""
+
+    found: list = []
+
+    def handle_starttag(self, tag, attrs):
+        self.found = attrs
 
 
 class Node:
@@ -85,7 +103,13 @@ class _TreeBuilder(HTMLParser):
                     break
                 if node.tag in SPECIAL and node.tag not in ("address", "div", "p"):
                     break
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        source = self.get_starttag_text()
+        if "&" in source:
+            reader = _Attributes()
+            reader.feed(NAMED_REFERENCE.sub(_keep_literal, source))
+            attrs = reader.found
+        # Of a repeated attribute the first counts.
+        node = Node(tag, {k: v or "" for k, v in reversed(attrs)}, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)

@@ -10,7 +10,7 @@ positive, and a non-empty namespace is dropped only when asked to cascade.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,18 +31,45 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     return True
 
 
-def parse_delimited(lines: DataFrame, schema: StructType, sep: str = "\t", null_text: str = NULL_TEXT) -> DataFrame:
-    """Typed rows from delimited text lines (no quoting; ``null_text`` is NULL).
+def delimited_lines(rows: DataFrame) -> DataFrame:
+    """One tab-delimited line per row, as ``parse_delimited`` reads it.
 
-    Fields are split on every separator, trailing empty fields included, so an
-    empty last column stays an empty string.
+    NULL is ``\\N``; a backslash, tab or line break inside a text is written as
+    ``\\\\``, ``\\t`` or ``\\n``.
     """
-    fields = F.split(F.col("value"), sep if sep != "|" else "\\|", -1)
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        for plain, escaped in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n")):
+            text = F.replace(text, F.lit(plain), F.lit(escaped))
+        return F.coalesce(text, F.lit(NULL_TEXT))
+
+    return rows.select(F.concat_ws("\t", *map(field, rows.columns)).alias("value"))
+
+
+def parse_delimited(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Typed rows from tab-delimited lines with the escapes of ``delimited_lines``.
+
+    Fields are split on every tab, trailing empty fields included, so an empty
+    last column stays an empty string. A value that is not of its column's type
+    fails the job.
+    """
+    fields = F.split(F.col("value"), "\t", -1)
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.get(fields, i)
-        raw = F.when(raw != F.lit(null_text), raw)
-        cols.append((raw if f.dataType.simpleString() == "string" else raw.try_cast(f.dataType)).alias(f.name))
+        raw = F.when(raw != F.lit(NULL_TEXT), raw)
+        if f.dataType.simpleString() == "string":
+            # Between doubled backslashes, a single one always starts an escape.
+            plain = F.transform(
+                F.split(raw, r"\\\\", -1),
+                lambda part: F.replace(F.replace(part, F.lit("\\t"), F.lit("\t")), F.lit("\\n"), F.lit("\n")),
+            )
+            value = F.array_join(plain, "\\")
+        else:
+            typed = raw.try_cast(f.dataType)
+            bad = F.concat(F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), raw)
+            value = F.when(raw.isNotNull() & typed.isNull(), F.raise_error(bad)).otherwise(typed)
+        cols.append(value.alias(f.name))
     return lines.select(*cols)
 
 

@@ -87,3 +87,9 @@ def test_markup_cut_off_by_the_end_is_dropped():
     # Made-up truncated page: the last tag is cut off mid-way.
     assert extract_items('<div id="J_goodsList"><ul><li><div class="p-name">ab<em class="x') == [("ab", "", "")]
     assert extract_items('<div id="J_goodsList"><ul><li><div class="p-name">a < b') == [("a < b", "", "")]
+
+
+def test_attributes_read_as_browsers_do():
+    # Made-up page: a repeated attribute, and query strings that look like character references.
+    page = '<ul id="J_goodsList" id="x"><li><img data-lazy-img="a?b=1&copy=2&copyx&amp;c&copy;&lt" data-lazy-img="z"></li></ul>'
+    assert extract_items(page) == [("", "a?b=1&copy=2&copyx&c\u00a9<", "")]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from kestrel.functions.sql_functions import register_add_n, register_name_prefix
 from kestrel.sources import catalog, files, formats, structured
@@ -92,8 +94,6 @@ def test_warehouse_load_appends(spark, tmp_path):
     src.mkdir()
     (src / "part.txt").write_text("1\ta b\t\\N\n2\t\t\n", encoding="utf-8")
     schema = "id bigint, name string, info string"
-    from pyspark.sql.types import _parse_datatype_string
-
     sources = {"things": (str(src), _parse_datatype_string(schema))}
     first = rows_of(catalog.warehouse_load(spark, "wh_test", sources, str(tmp_path / "wh.db")))
     second = rows_of(catalog.warehouse_load(spark, "wh_test", sources, str(tmp_path / "wh.db")))
@@ -101,3 +101,16 @@ def test_warehouse_load_appends(spark, tmp_path):
     rows = rows_of(spark.table("wh_test.things").where(F.col("id") == 2))
     assert rows == [(2, "", ""), (2, "", "")]
     spark.sql("DROP DATABASE wh_test CASCADE")
+
+
+def test_delimited_lines_keep_text_exact(spark):
+    # Made-up texts with the characters that the format itself uses.
+    texts = ["a\tb", "a\nb", "\\N", "\\", "\\t", "\\\t\\", "", " a ", None]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "id bigint, name string, n int")
+    back = catalog.parse_delimited(catalog.delimited_lines(rows), rows.schema)
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_delimited_lines_refuse_a_bad_number(spark):
+    with pytest.raises(Exception, match="id is no bigint: x"):
+        catalog.parse_delimited(spark.createDataFrame([("x\ta",)], "value string"), _parse_datatype_string("id bigint, name string")).collect()
