@@ -4,7 +4,9 @@ import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
+from kestrel.llm import tokens
 from kestrel.llm.byte_dedup import drop_repeated_bytes
 from kestrel.llm.decontamination import find_leaks
 from kestrel.llm.exact_dedup import EXACT_COPIES_SQL, exact_copies
@@ -134,3 +136,14 @@ def test_empty_tables(spark, empty):
     results = [exact_copies(empty), drop_repeated_lines(empty), drop_repeated_passages(empty), drop_repeated_bytes(empty)]
     results += [near_duplicates(empty), find_leaks(empty, items), score_toxicity(empty, labels), pack_documents(empty, tokenizer)]
     assert [r.count() for r in results] == [0] * 8
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_is_exact_while_its_cache_turns_over(monkeypatch, name):
+    monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 3)
+    path = tokenizer_path(name)
+    encoder, plain = tokens.TextEncoder(path), Tokenizer.from_file(path)
+    texts = ["the cat sat, the cat ran", "a  gap", "", "the dog ran\nhome!", "Über the " + "x" * 60, "the cat sat again"]
+    for text in texts * 2:
+        expected = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == expected
