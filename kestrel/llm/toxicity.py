@@ -1,159 +1,185 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A bounded sample of labelled documents gives the terms that tell the classes
-apart and the examples to compare with; term frequencies come from the whole
-corpus. The examples sit in an inverted index whose blocks know their largest
-weight per term, so a search skips blocks that cannot hold a near neighbour and
-is still exact.
+The index holds every word of a bounded sample of labelled documents. Terms
+that toxic examples hold more often than clean ones weigh more, by how sure that
+is, so a few telling words outweigh a long text around them. All examples are
+compared with every document, so the neighbours are exact.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.arrow_text import text_slices
+from kestrel.llm.arrow_text import Words, byte_weights, mix, range_hashes, text_slices
 from kestrel.llm.columns import whole_text
 from kestrel.session import new_work_dir
 
-WORD = re.compile(r"\w+")
+NOT_IN_WORDS = r"[^\pL\pM\pN_\s]+"
 PREFIX = 4
-SIGNATURES = 4
+SIGNATURES, SIGNED = 8, 6
+COMMON_TERMS = 500
+TOGETHER = 64
 BLOCK = 128
-KNOWN_SCORES = 20_000
-COUNTS = "id bigint, terms array<int>, counts array<int>"
+# Evidence at which a term counts half as telling, how steeply that rises, and how much more a telling term weighs.
+SURE, POWER, TELLING = 20, 4, 20
+EXAMPLES = "id bigint, toxic int, terms array<bigint>, counts array<int>, signatures array<bigint>"
 SCORES = "id bigint, score double, evidence array<struct<id: bigint, similarity: double, toxic: int>>"
 
 
-def _prefix(word: str) -> str:
-    """Inflected and compound words share a term through their first letters."""
-    return word[:PREFIX] + "*"
+def term_counts(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms of a column of texts, and (text, position in these terms, count) in order of text.
 
-
-def _terms(words: set[str]) -> set[str]:
-    return words | {_prefix(w) for w in words if len(w) >= PREFIX}
-
-
-class ExampleIndex:
-    """Unit TF-IDF vectors of labelled examples, searched by blocks of BLOCK examples."""
-
-    def __init__(self, idf: np.ndarray, examples: list[tuple[int, int, list[int], list[int]]]):
-        self.idf = idf
-        self.ids = np.array([e[0] for e in examples], np.int64)
-        self.toxic = np.array([e[1] for e in examples], np.int32)
-        self.blocks = -(-len(examples) // BLOCK)
-        sizes = [len(e[2]) for e in examples]
-        terms = np.array([t for e in examples for t in e[2]], np.int64)
-        weights = np.concatenate([np.zeros(0), *(self.vector(e[2], e[3]) for e in examples)])
-        block, place = np.divmod(np.repeat(np.arange(len(examples)), sizes), BLOCK)
-        self.largest = np.zeros((len(idf), self.blocks), np.float32)
-        np.maximum.at(self.largest, (terms, block), weights)
-        # One list of postings per term and block, one after another; `bounds` says where each starts.
-        lists = terms * self.blocks + block
-        order = np.argsort(lists, kind="stable")
-        self.places, self.weights = place[order].astype(np.int32), weights[order]
-        self.bounds = np.searchsorted(lists[order], np.arange(len(idf) * self.blocks + 1))
-
-    def vector(self, terms: list[int], counts: list[int]) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.sqrt((weights**2).sum())
-
-    def nearest(self, terms: list[int], counts: list[int], k: int) -> list[tuple[float, int]]:
-        """The k nearest examples as (cosine, example), best first; examples without a common term never count."""
-        query = self.vector(terms, counts)
-        bounds = query @ self.largest[terms]
-        lists = np.array(terms) * self.blocks
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-6:
-                break
-            scores = np.zeros(BLOCK)
-            starts, ends = self.bounds[lists + block].tolist(), self.bounds[lists + block + 1].tolist()
-            for weight, start, end in zip(query, starts, ends):
-                if start < end:
-                    scores[self.places[start:end]] += weight * self.weights[start:end]
-            found = [(float(scores[i]), int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores)]
-            best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-
-def _count_terms(batches: Iterator) -> Iterator:
-    """Documents per term and class in this task; copies of one text count once in the caller's sample."""
+    Terms are hashes of words (even) and of the first letters of words (odd), by
+    which inflected and compound words share a term.
+    """
+    import pyarrow.compute as pc
+
+    words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), pattern=NOT_IN_WORDS, replacement=" "))
+    letters = np.flatnonzero((words.data & 0xC0) != 0x80)  # the first byte of each character
+    stops = np.append(letters, [len(words.data)] * PREFIX)[np.searchsorted(letters, words.starts) + PREFIX]
+    long = np.flatnonzero(stops <= words.ends)
+    prefixes = range_hashes(byte_weights()[words.data], words.starts[long], stops[long])
+    owner = np.repeat(np.arange(len(words.counts)), words.counts)
+    terms, place = np.unique(np.concatenate([words.hashes & ~np.uint64(1), prefixes | np.uint64(1)]), return_inverse=True)
+    held, counts = np.unique(np.concatenate([owner, owner[long]]) * len(terms) + place, return_counts=True)
+    text, place = np.divmod(held, max(1, len(terms)))
+    return terms, text, place, counts
+
+
+def _signatures(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """SIGNATURES hashes per text, each of SIGNED min-hashes of its terms; near copies agree in one at least."""
+    signed = np.zeros((len(sizes), SIGNATURES), np.uint64)
+    filled = np.flatnonzero(sizes)
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    for n in range(SIGNATURES * SIGNED if len(filled) else 0):
+        smallest = np.minimum.reduceat(mix(terms + np.uint64(n)), starts)
+        signed[filled, n // SIGNED] = mix(signed[filled, n // SIGNED] + smallest)
+    return signed
+
+
+def _list_terms(batches: Iterator) -> Iterator:
+    """The terms, counts and signatures of labelled texts."""
     import pyarrow as pa
 
-    seen = (Counter(), Counter())
     for batch in batches:
-        for text, toxic in zip(batch.column("body").to_pylist(), batch.column("toxic").to_pylist()):
-            seen[toxic].update(_terms(set(WORD.findall(text.lower()))))
-    terms = list(seen[0].keys() | seen[1].keys())
-    columns = [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in seen)]
-    yield pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
-
-
-def _sign(batches: Iterator) -> Iterator:
-    """Adds min-hashes of the runs of three words, by which near copies of a text are known."""
-    import pyarrow as pa
+        for part in text_slices(batch):
+            terms, text, place, counts = term_counts(part.column("body"))
+            sizes = np.bincount(text, minlength=len(part))
+            ends = pa.array(np.cumsum(np.append(0, sizes)), pa.int32())
+            signatures = pa.array(_signatures(terms[place], sizes).view(np.int64).ravel())
+            every = pa.array(np.arange(len(part) + 1) * SIGNATURES, pa.int32())
+            columns = [part.column("id"), part.column("toxic"), pa.ListArray.from_arrays(ends, pa.array(terms[place].view(np.int64)))]
+            columns += [pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32())), pa.ListArray.from_arrays(every, signatures)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "terms", "counts", "signatures"])
 
-    factors = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
-
-    for batch in batches:
-        signed = []
-        for text in batch.column("body").to_pylist():
-            words = np.array([crc32(w.encode()) for w in text.split()] + [0, 0, 0], np.uint64)
-            runs = words[:-2] * np.uint64(31 * 31) + words[1:-1] * np.uint64(31) + words[2:] + np.uint64(1)
-            signed.append([int((runs * np.uint64(f) >> np.uint64(11)).min()) for f in factors])
-        columns = [batch.column(n) for n in ("id", "toxic", "body")] + [pa.array(c, pa.int64()) for c in zip(*signed)]
-        if signed:
-            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "body", *(f"s{i}" for i in range(SIGNATURES))])
 
+def toxic_evidence(toxic: np.ndarray, clean: np.ndarray, toxic_examples: int, clean_examples: int) -> np.ndarray:
+    """Log-likelihood ratio of each term for being more frequent in toxic examples; 0 where it is not."""
+    held, share = toxic + clean, toxic_examples / max(1, toxic_examples + clean_examples)
 
-def telling_terms(examples: DataFrame, most: int = 5000, min_documents: int = 5, min_lift: float = 4.0) -> list[str]:
-    """The terms that toxic examples hold at least `min_lift` times as often as clean ones, at most `most`.
+    def gain(seen, expected):
+        return seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
 
-    Near copies of an example count once: else every word of a text that was
-    copied often would look telling.
-    """
-    signatures = [f"s{i}" for i in range(SIGNATURES)]
-    schema = "id bigint, toxic int, body string, " + ", ".join(f"{s} bigint" for s in signatures)
-    distinct = examples.mapInArrow(_sign, schema)
-    for signature in signatures:
-        distinct = distinct.dropDuplicates([signature])
-    counts = distinct.select("toxic", "body").mapInArrow(_count_terms, "term string, clean bigint, toxic bigint")
-    sums = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    totals = distinct.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    lift = (F.col("toxic") + 0.5) / (totals.toxic + 1) / ((F.col("clean") + 0.5) / (totals.n - totals.toxic + 1))
-    telling = sums.where((F.col("toxic") >= min_documents) & (lift >= min_lift))
-    return [r.term for r in telling.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(most).collect()]
-
-
-def count_telling_terms(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """How often each document holds each term of the vocabulary; documents without any have empty lists."""
-    number = {term: i for i, term in enumerate(vocabulary)}
-
-    def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
+    ratio = 2 * (gain(toxic, held * share) + gain(clean, held * (1 - share)))
+    return np.where(toxic > held * share, ratio, 0)
 
-        for batch in batches:
-            for part in text_slices(batch):
-                terms, counts = [], []
-                for text in part.column("body").to_pylist():
-                    words = WORD.findall(text.lower())
-                    own = Counter()
-                    if not number.keys().isdisjoint(_terms(set(words))):
-                        own.update(number[w] for w in words if w in number)
-                        own.update(number[p] for p in map(_prefix, words) if p in number and len(p) > PREFIX)
-                    terms.append(list(own.keys()))
-                    counts.append(list(own.values()))
-                columns = [part.column("id"), pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "terms", "counts"])
 
-    return docs.mapInArrow(count, COUNTS)
+class ExampleIndex:
+    """Unit TF-IDF vectors of labelled examples: the commonest terms as a dense matrix, the others as postings."""
+
+    def __init__(self, examples):
+        """`examples` is an Arrow table with the columns of EXAMPLES."""
+        ids, toxic = (examples.column(name).to_numpy() for name in ("id", "toxic"))
+        order = np.argsort(ids, kind="stable")
+        place = np.empty(len(ids), np.int32)
+        place[order] = np.arange(len(ids))
+        self.ids, self.toxic = ids[order], toxic[order]
+        self.base = float(toxic.mean()) if len(ids) else 0.0
+        # Chunk by chunk, as all terms of all examples are many times the size of the vocabulary.
+        terms = [c.flatten().to_numpy().view(np.uint64) for c in examples.column("terms").chunks]
+        none = [np.zeros(0, np.int32)]
+        self.terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, terms)]))
+        number = np.concatenate(none + [np.searchsorted(self.terms, t).astype(np.int32) for t in terms])
+        counts = np.concatenate(none + [c.flatten().to_numpy() for c in examples.column("counts").chunks])
+        sizes = np.concatenate(none + [np.diff(c.offsets.to_numpy()) for c in examples.column("terms").chunks])
+        signatures = np.concatenate(none + [c.flatten().to_numpy() for c in examples.column("signatures").chunks])
+        del terms, examples
+        example, toxic = np.repeat(place, sizes), self.toxic
+        # Near copies count once: else every word of a text that was copied often would look telling.
+        distinct = order
+        for signature in signatures.reshape(-1, SIGNATURES).T:
+            distinct = distinct[np.unique(signature[distinct], return_index=True)[1]]
+        first = np.zeros(len(ids), bool)
+        first[place[distinct]] = True
+        groups = [first & (toxic == c) for c in (1, 0)]
+        held = [np.bincount(number[g[example]], minlength=len(self.terms)) for g in groups]
+        evidence = toxic_evidence(*held, *(int(g.sum()) for g in groups))
+        sure = evidence**POWER / (evidence**POWER + SURE**POWER)
+        frequency = np.bincount(number, minlength=len(self.terms))
+        self.factor = ((np.log((1 + len(ids)) / (1 + frequency)) + 0.1) * (1 + TELLING * sure)).astype(np.float32)
+        self.factor[(self.terms & np.uint64(1) == 1) & (sure < 0.5)] = 0  # first letters count only where they tell
+        used = self.factor[number] > 0
+        number, example, counts = number[used], example[used], counts[used]
+        weights = self.unit(example, number, counts, len(ids))
+        del counts, used
+        common = np.argsort(-frequency * (self.factor > 0), kind="stable")[:COMMON_TERMS]
+        self.row = np.full(len(self.terms), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        row = self.row[number]
+        self.dense = np.zeros((len(common), -(-max(1, len(ids)) // BLOCK) * BLOCK), np.float32)
+        self.dense[row[row >= 0], example[row >= 0]] = weights[row >= 0]
+        order = np.flatnonzero(row < 0)
+        order = order[np.argsort(number[order], kind="stable")]
+        self.places, self.weights = example[order], weights[order]
+        self.bounds = np.searchsorted(number[order], np.arange(len(self.terms) + 1))
+
+    def unit(self, text: np.ndarray, number: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+        weights = (1 + np.log(counts.astype(np.float32))) * self.factor[number]
+        return weights / np.sqrt(np.bincount(text, weights**2, texts)).astype(np.float32)[text]
+
+    def nearest(self, texts, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, cosines and positions of the k nearest examples, best first; those without a common term never count."""
+        terms, text, place, counts = term_counts(texts)
+        number = np.searchsorted(self.terms, terms)
+        known = np.append(self.terms, np.uint64(0))[number] == terms
+        known[known] = self.factor[number[known]] > 0
+        used = known[place]
+        text, number, counts = text[used], number[place[used]], counts[used]
+        weights = self.unit(text, number, counts, len(texts))
+        starts = np.searchsorted(text, np.arange(0, len(texts) + TOGETHER, TOGETHER))
+        for group, (start, end) in enumerate(zip(starts[:-1], starts[1:])):
+            size = min(TOGETHER, len(texts) - group * TOGETHER)
+            yield from self._best(text[start:end] - group * TOGETHER, number[start:end], weights[start:end], size, k)
+
+    def _best(self, text, number, weights, size: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        width = self.dense.shape[1]
+        row = self.row[number]
+        query = np.zeros((size, len(self.dense)), np.float32)
+        query[text[row >= 0], row[row >= 0]] = weights[row >= 0]
+        scores = query @ self.dense
+        text, number, weights = text[row < 0], number[row < 0], weights[row < 0]
+        first, times = self.bounds[number], self.bounds[number + 1] - self.bounds[number]
+        edges = np.searchsorted(text, np.arange(size + 1)).tolist()
+        for one, (a, b) in enumerate(zip(edges[:-1], edges[1:])):  # small arrays stay in the processor's cache
+            own = times[a:b]
+            ends = np.cumsum(own)
+            steps = np.repeat(first[a:b] - ends + own, own)
+            steps += np.arange(len(steps))
+            scores[one] += np.bincount(self.places[steps], self.weights[steps] * np.repeat(weights[a:b], own), width)
+        # The k best lie in the k blocks with the largest maxima.
+        blocks = scores.reshape(size, -1, BLOCK)
+        top = np.argsort(-blocks.max(axis=2), axis=1, kind="stable")[:, :k]
+        found = np.take_along_axis(blocks, top[:, :, None], axis=1).reshape(size, -1)
+        order = np.sort(np.argpartition(-found, min(k, found.shape[1]) - 1, axis=1)[:, :k], axis=1)
+        order = np.take_along_axis(order, np.argsort(-np.take_along_axis(found, order, axis=1), axis=1, kind="stable"), axis=1)
+        similar = np.take_along_axis(found, order, axis=1)
+        example = np.take_along_axis(top, order // BLOCK, axis=1) * BLOCK + order % BLOCK
+        for s, e in zip(similar, example):
+            yield np.minimum(s[s > 0], 1), e[s > 0]
 
 
 def score_toxicity(
@@ -167,12 +193,13 @@ def score_toxicity(
     """Score every document from 0 to 1 by the labelled examples nearest to it.
 
     `labels` holds the id column and `toxic` (0 or 1; rows with a null are left
-    out). At most `examples` of them, chosen by a hash of their id, teach the
-    terms and are compared with. The score is the similarity-weighted share of
-    toxic neighbours, drawn towards the share of toxic examples that hold no
-    telling term; documents without such a term, empty ones too, get that share.
-    Returns one row per document: the id, `score`, and `evidence`, its nearest
-    examples with similarity and label. Without any usable label every score is 0.
+    out). At most `examples` of them, chosen by a hash of their id, are compared
+    with. The score is the share of toxic neighbours, each weighted by its
+    similarity, so that a copy of an example outweighs all others. It is drawn
+    towards the share of toxic examples; documents that share no word with any
+    example, empty ones too, get that share. Returns one row per document: the
+    id, `score`, and `evidence`, its nearest examples with similarity and label.
+    Without any usable label every score is 0.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("body"))
@@ -181,45 +208,24 @@ def score_toxicity(
     path = new_work_dir(spark, "toxicity")
     sample.orderBy(F.xxhash64("id"), "id").limit(examples).write.parquet(f"{path}/sample")
     sample = F.broadcast(spark.read.parquet(f"{path}/sample"))  # at most `examples` pairs of numbers
-    texts.join(sample, "id").select("id", "toxic", "body").write.parquet(f"{path}/examples")
-    vocabulary = telling_terms(spark.read.parquet(f"{path}/examples"))
-    count_telling_terms(texts, vocabulary).write.parquet(f"{path}/counts")
-    counted = spark.read.schema(COUNTS).parquet(f"{path}/counts")
-
-    held = counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
-    frequency = np.zeros(len(vocabulary))
-    frequency[[r.term for r in held]] = [r["count"] for r in held]
-    idf = np.log((1 + counted.count()) / (1 + frequency)) + 0.1
-    labelled = counted.join(sample, "id").select("id", "toxic", "terms", "counts")
-    silent = labelled.where(F.size("terms") == 0).agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
-    base = (silent.toxic or 0) / max(1, silent.n)
-    speaking = labelled.where(F.size("terms") > 0).orderBy("id").collect()
-    index = spark.sparkContext.broadcast(ExampleIndex(idf, [tuple(r) for r in speaking]))
+    labelled = texts.join(sample, "id").select("id", "toxic", "body").mapInArrow(_list_terms, EXAMPLES)
+    index = spark.sparkContext.broadcast(ExampleIndex(labelled.toArrow()))
 
     def score(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         found = index.value
-        known: dict[tuple, tuple[float, np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            rows = []
-            for terms, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                key = (*terms, *counts)
-                if key not in known:
-                    near = found.nearest(terms, counts, neighbours) if terms else []
-                    similar, example = np.array([s for s, _ in near], float), np.array([e for _, e in near], np.int32)
-                    toxic = (similar**2 * found.toxic[example]).sum()
-                    own = (toxic + 0.2 * base) / ((similar**2).sum() + 0.2) if near else base
-                    known[key] = (float(own), similar, example)
-                rows.append(known[key])
-            if len(known) > KNOWN_SCORES:
-                known.clear()
-            similar, example = (np.concatenate([np.zeros(0, t), *(r[i] for r in rows)]) for i, t in ((1, float), (2, np.int32)))
-            near = pa.StructArray.from_arrays(
-                [pa.array(v) for v in (found.ids[example], similar, found.toxic[example])], ["id", "similarity", "toxic"]
-            )
-            ends = pa.array(np.cumsum([0] + [len(r[1]) for r in rows]), pa.int32())
-            columns = [batch.column("id"), pa.array([r[0] for r in rows], pa.float64()), pa.ListArray.from_arrays(ends, near)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "score", "evidence"])
-
-    return counted.mapInArrow(score, SCORES).withColumnRenamed("id", id_col)
+            for part in text_slices(batch):
+                scores, near = [], list(found.nearest(part.column("body"), neighbours))
+                for similar, example in near:
+                    weights = similar**2 / (1.05 - similar)
+                    scores.append((weights @ found.toxic[example] + 0.2 * found.base) / (weights.sum() + 0.2))
+                similar, example = (np.concatenate(c) for c in zip(*near))
+                columns = [pa.array(found.ids[example]), pa.array(similar, pa.float64()), pa.array(found.toxic[example])]
+                evidence = pa.StructArray.from_arrays(columns, ["id", "similarity", "toxic"])
+                ends = pa.array(np.cumsum([0] + [len(s) for s, _ in near]), pa.int32())
+                columns = [part.column("id"), pa.array(scores, pa.float64()), pa.ListArray.from_arrays(ends, evidence)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "score", "evidence"])
+
+    return texts.mapInArrow(score, SCORES).withColumnRenamed("id", id_col)

@@ -101,6 +101,17 @@ def test_toxicity_tells_held_out_texts_apart(spark):
     assert len(scores) == 201 and all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(200)) and scores[200] < 0.5
 
 
+def test_toxicity_compares_whole_texts(spark):
+    # Made-up labels: two toxic texts, one of them copied often, share no word that clean texts lack.
+    texts = [(i, _text(i, 400)) for i in range(60)] + [(i, _text(0, 400)) for i in range(60, 100)]
+    docs = spark.createDataFrame(texts + [(100, _text(1, 400)), (101, "")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 2 or i >= 60)) for i in range(70)], "doc_id bigint, toxic int")
+    found = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+    assert [i for i in found if found[i].score >= 0.5] == [0, 1, *range(60, 101)]
+    assert found[100].evidence[0].id == 1 and found[100].evidence[0].similarity > 0.999
+    assert all(len(found[i].evidence) == 15 for i in range(101)) and not found[101].evidence
+
+
 def test_packing_and_token_files(spark, docs, tmp_path):
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json")).collect()
     ends = {}
