@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.arrow_text import Words, text_slices
 from kestrel.llm.columns import whole_text
+from kestrel.session import new_work_dir
 
 SEED = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -19,13 +20,13 @@ LEAKS = "id bigint, item bigint, score double, start bigint, length bigint"
 class Items:
     """Word hashes of test items and the places of their seeds (runs of SEED words)."""
 
-    def __init__(self, ids: list[int], texts: list[str], min_words: int):
+    def __init__(self, ids: list[int | None], texts: list[str], min_words: int):
         import pyarrow as pa
 
         words = Words(pa.array(texts, pa.string()), lower_case=True)
         bounds = list(zip(words.bounds[:-1], words.bounds[1:]))
         kept = [i for i, (a, b) in enumerate(bounds) if b - a >= min_words]
-        self.ids = np.array([ids[i] for i in kept], np.int64)
+        self.ids = [ids[i] for i in kept]
         self.words = [words.hashes[slice(*bounds[i])] for i in kept]
         first, seeds = words.windows(SEED)
         item = np.searchsorted(words.bounds, first, "right") - 1
@@ -115,6 +116,9 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a test item or an edited copy of it: one row per document and item.
 
+    An item is a pair of id and text: texts may share an id or have none, and
+    repeated rows count once.
+
     Words are compared with A-Z lower-cased. An item's seeds are its runs of
     three words that are rarest in the whole corpus. Where a document holds one,
     the item is aligned with the words around it; `score` is the alignment's
@@ -128,14 +132,16 @@ def find_leaks(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("body"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item"), whole_text("text").alias("body"))
+    path = new_work_dir(spark, "test-items")
+    items.distinct().withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    items = spark.read.schema("item bigint, body string, row bigint").parquet(path)
     found = spark.createDataFrame([], LEAKS)
-    last = None
+    last = -1
     while True:
-        rest = items if last is None else items.where(F.col("item") > last)
-        rows = rest.where(F.col("item").isNotNull()).orderBy("item").limit(block).collect()
+        rows = items.where(F.col("row") > last).orderBy("row").limit(block).collect()
         if not rows:
             return found.withColumnRenamed("id", id_col).withColumnRenamed("item", "item_id")
-        last = rows[-1].item
+        last = rows[-1].row
         found = found.unionAll(_find_block(texts, Items([r.item for r in rows], [r.body for r in rows], min_words), min_score, rare_share))
 
 
@@ -173,7 +179,7 @@ def _find_block(texts: DataFrame, items: Items, min_score: float, rare_share: fl
                 rows = _leaks(Words(part.column("body"), lower_case=True), own, min_score)
                 if rows:
                     text, item, score, start, length = zip(*rows)
-                    columns = [part.column("id").take(pa.array(text)), pa.array(own.ids[list(item)])]
+                    columns = [part.column("id").take(pa.array(text)), pa.array([own.ids[i] for i in item], pa.int64())]
                     columns += [pa.array(score, pa.float64()), pa.array(start, pa.int64()), pa.array(length, pa.int64())]
                     yield pa.RecordBatch.from_arrays(columns, ["id", "item", "score", "start", "length"])
 

@@ -92,6 +92,15 @@ def test_leaks_of_edited_items(spark, docs):
     assert sorted(tuple(r)[:2] for r in find_leaks(docs, items).collect()) == [(9, 7), (10, 7), (11, 7)]
 
 
+def test_leaks_of_items_that_share_an_id_or_have_none(spark, docs):
+    other, passage = _text(3, 30), _text(2, 40)
+    rows = [(7, _text(90, 20)), (7, other), (7, passage), (7, passage), (None, passage)]
+    items = spark.createDataFrame(rows, "item_id bigint, text string")
+    found = {tuple(r)[:2] for r in find_leaks(docs, items, block=1).where("score = 1").collect()}
+    assert found == {(9, 7), (10, 7), (11, 7), (9, None), (10, None), (11, None)}
+    assert find_leaks(docs, items, block=2).where("doc_id = 9 and score = 1").count() == 3
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     # Made-up labels: texts with the word "nasty" are toxic.
     texts = [(i, _text(i, 40) + (" nasty" if i % 4 == 0 else "")) for i in range(200)] + [(200, None)]
