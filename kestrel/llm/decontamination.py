@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.arrow_text import Words, text_slices
+from kestrel.llm.arrow_text import Words, range_hashes, text_slices
 from kestrel.llm.columns import whole_text
 from kestrel.session import new_work_dir
 
@@ -17,18 +17,26 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 LEAKS = "id bigint, item bigint, score double, start bigint, length bigint"
 
 
+def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of SEED words; a shorter text is one run."""
+    first, seeds = words.windows(SEED)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < SEED))
+    starts = words.bounds[short]
+    return np.append(first, starts), np.append(seeds, range_hashes(words.hashes, starts, starts + words.counts[short]))
+
+
 class Items:
     """Word hashes of test items and the places of their seeds (runs of SEED words)."""
 
-    def __init__(self, ids: list[int | None], texts: list[str], min_words: int):
+    def __init__(self, ids: list[int | None], texts: list[str]):
         import pyarrow as pa
 
         words = Words(pa.array(texts, pa.string()), lower_case=True)
         bounds = list(zip(words.bounds[:-1], words.bounds[1:]))
-        kept = [i for i, (a, b) in enumerate(bounds) if b - a >= min_words]
+        kept = [i for i, (a, b) in enumerate(bounds) if b > a]
         self.ids = [ids[i] for i in kept]
         self.words = [words.hashes[slice(*bounds[i])] for i in kept]
-        first, seeds = words.windows(SEED)
+        first, seeds = _seeds(words)
         item = np.searchsorted(words.bounds, first, "right") - 1
         place = first - words.bounds[item]
         number = np.full(len(ids), -1)
@@ -77,9 +85,9 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def _leaks(words: Words, items: Items, min_score: float) -> list[tuple[int, int, float, int, int]]:
+def _leaks(words: Words, items: Items, min_score: float, min_words: int) -> list[tuple[int, int, float, int, int]]:
     """(text, item, score, first word, words) for each text and item that align well enough."""
-    first, seeds = words.windows(SEED)
+    first, seeds = _seeds(words)
     at, seed = items.hits(seeds)
     if not len(at):
         return []
@@ -91,6 +99,7 @@ def _leaks(words: Words, items: Items, min_score: float) -> list[tuple[int, int,
     out = {}
     for number in np.unique(spots[0]):
         own = items.words[number]
+        least = min_score if len(own) >= min_words else 1
         _, texts, stretch = spots[:, spots[0] == number]
         start = stretch * len(own) - len(own) // 2
         places = start[:, None] + np.arange(3 * len(own))
@@ -98,7 +107,7 @@ def _leaks(words: Words, items: Items, min_score: float) -> list[tuple[int, int,
         passages = np.where(inside, words.hashes[np.where(inside, places + words.bounds[texts][:, None], 0)], 0)
         scores, ends = align(own, passages)
         for text, score, end in zip(texts, scores / (MATCH * len(own)), start + ends):
-            if score >= min_score and score > out.get((text, number), (0,))[0]:
+            if score >= least and score > out.get((text, number), (0,))[0]:
                 length = int(min(end, len(own)))
                 out[text, number] = (float(score), int(end) - length, length)
     return [(int(t), int(i), *found) for (t, i), found in out.items()]
@@ -123,8 +132,9 @@ def find_leaks(
     three words that are rarest in the whole corpus. Where a document holds one,
     the item is aligned with the words around it; `score` is the alignment's
     share of a perfect copy's score, `start` and `length` say about where the
-    passage stands, in words. Items of fewer than `min_words` words, which stand
-    in many texts by chance, and null texts match nothing.
+    passage stands, in words. Items of fewer than `min_words` words resemble many
+    texts by chance, so only word-for-word copies of them count; items of one or
+    two words count only where they are the whole document. Null texts match nothing.
 
     Items are handled in blocks of `block`, so what tasks receive stays bounded
     however long the benchmark is; each block reads the corpus twice.
@@ -142,10 +152,10 @@ def find_leaks(
         if not rows:
             return found.withColumnRenamed("id", id_col).withColumnRenamed("item", "item_id")
         last = rows[-1].row
-        found = found.unionAll(_find_block(texts, Items([r.item for r in rows], [r.body for r in rows], min_words), min_score, rare_share))
+        found = found.unionAll(_find_block(texts, Items([r.item for r in rows], [r.body for r in rows]), min_score, min_words, rare_share))
 
 
-def _find_block(texts: DataFrame, items: Items, min_score: float, rare_share: float) -> DataFrame:
+def _find_block(texts: DataFrame, items: Items, min_score: float, min_words: int, rare_share: float) -> DataFrame:
     context = texts.sparkSession.sparkContext
     every = context.broadcast(items.distinct)
 
@@ -156,7 +166,7 @@ def _find_block(texts: DataFrame, items: Items, min_score: float, rare_share: fl
         total = np.zeros(len(seeds) + 1, np.int64)
         for batch in batches:
             for part in text_slices(batch):
-                _, hashes = Words(part.column("body"), lower_case=True).windows(SEED)
+                _, hashes = _seeds(Words(part.column("body"), lower_case=True))
                 place = np.searchsorted(seeds, hashes)
                 known = np.flatnonzero(np.append(seeds, 0)[place] == hashes)
                 total += np.bincount(place[known], minlength=len(total))
@@ -176,7 +186,7 @@ def _find_block(texts: DataFrame, items: Items, min_score: float, rare_share: fl
         own = shared.value
         for batch in batches:
             for part in text_slices(batch):
-                rows = _leaks(Words(part.column("body"), lower_case=True), own, min_score)
+                rows = _leaks(Words(part.column("body"), lower_case=True), own, min_score, min_words)
                 if rows:
                     text, item, score, start, length = zip(*rows)
                     columns = [part.column("id").take(pa.array(text)), pa.array([own.ids[i] for i in item], pa.int64())]

@@ -101,6 +101,15 @@ def test_leaks_of_items_that_share_an_id_or_have_none(spark, docs):
     assert find_leaks(docs, items, block=2).where("doc_id = 9 and score = 1").count() == 3
 
 
+def test_leaks_of_short_items(spark, docs):
+    words = _text(2, 40).split()
+    edited = [*words[20:23], "other", *words[24:26]]
+    rows = [(1, " ".join(words[10:15])), (2, " ".join(edited)), (3, " ".join(words[:3])), (4, "One two"), (5, words[0])]
+    items = spark.createDataFrame(rows, "item_id bigint, text string")
+    found = sorted(tuple(r)[:3] for r in find_leaks(docs, items).collect())
+    assert found == sorted([(d, i, 1.0) for d in (9, 10, 11) for i in (1, 3)] + [(8, 4, 1.0)])
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     # Made-up labels: texts with the word "nasty" are toxic.
     texts = [(i, _text(i, 40) + (" nasty" if i % 4 == 0 else "")) for i in range(200)] + [(200, None)]
