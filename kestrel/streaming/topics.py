@@ -21,6 +21,7 @@ from kestrel.functions.numeric import strict_bigint
 from kestrel.functions.text import split_fields
 
 RECORD_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
+SEND_SCHEMA = "send_id bigint, producer string, topic string, partition int, offset bigint, error string, acked_at timestamp"
 EVENT_SCHEMA = "received_at timestamp, headers map<string,string>, body binary"
 
 
@@ -58,6 +59,11 @@ def read_events(spark: SparkSession, fmt: str, path: str, files_per_batch: int =
     return spark.readStream.format(fmt).schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).load(path)
 
 
+def read_sends(spark: SparkSession, fmt: str, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream of what producers heard back about each send, from a folder of files."""
+    return spark.readStream.format(fmt).schema(SEND_SCHEMA).option("maxFilesPerTrigger", files_per_batch).load(path)
+
+
 def _unseen(key, batches, state):
     """Rows of one topic-partition whose offset lies in no range of offsets seen so far."""
     before_all = [np.iinfo(np.int64).min]
@@ -170,9 +176,13 @@ def doubled_values(batch: DataFrame) -> DataFrame:
     return batch.select("partition", "offset", F.repeat("value", 2).alias("doubled"))
 
 
-def delivery_outcomes(records: DataFrame) -> DataFrame:
-    """Per topic, the sends that the broker gave an offset (``ok``) and those it did not (``failed``)."""
-    return distinct_records(records).groupBy("topic").agg(
+def delivery_outcomes(sends: DataFrame) -> DataFrame:
+    """Per topic, the sends that the broker gave an offset (``ok``) and those it did not (``failed``).
+
+    A send reported several times counts once, however late; for that the state
+    keeps every ``send_id``.
+    """
+    return sends.dropDuplicates(["send_id"]).groupBy("topic").agg(
         F.count("offset").alias("ok"), F.count_if(F.col("offset").isNull()).alias("failed")
     )
 

@@ -104,6 +104,9 @@ def test_repeated_and_late_records_count_once(spark, tmp_path):
 
 def test_sends_without_an_offset_failed(spark, tmp_path):
     watched, out, cp = (str(tmp_path / name) for name in ("in", "out", "cp"))
-    drop(spark, [rec(0, 0, "a", 0), rec(0, None, "b", 1), rec(0, None, "b", 1), rec(0, 0, "a", 0)], watched, "f0", 1)
-    sinks.per_batch(st.delivery_outcomes(st.read_records(spark, "parquet", watched)), out, cp, output_mode="update")
+    # Made-up sends: 1 is stored after an error, 2 and 3 fail, and each is reported again, in the same file or a later one.
+    sends = [(n, "p", "words", 0, offset, error, T0) for n, offset, error in ((1, 0, "late"), (2, None, "late"), (3, None, None))]
+    for rows in (sends + sends[:2], sends[1:]):
+        spark.createDataFrame(rows, st.SEND_SCHEMA).coalesce(1).write.mode("append").parquet(watched)
+    sinks.per_batch(st.delivery_outcomes(st.read_sends(spark, "parquet", watched)), out, cp, output_mode="update")
     assert [r[1:] for r in rows_of(sinks.latest_per_key(spark, out, ["topic"]))] == [(1, 2)]
