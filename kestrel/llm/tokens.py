@@ -1,8 +1,8 @@
 """Token ids of whole texts, with a cache of words that a task has seen.
 
 The tokenizers library does the encoding. Both kinds of vocabulary used here
-split a text before a single space and encode each part alone, so a part's ids
-can be kept and reused: natural text repeats its words. A part that is one word
+split a text before a single space and around a single line break and encode
+each part alone, so a part's ids can be kept and reused: natural text repeats its words. A part that is one word
 of Latin letters goes straight to the tokenizer's BPE model; every other part
 goes through its whole chain of normaliser, splitter and model.
 """
@@ -20,6 +20,10 @@ BATCH = 20_000
 
 MARKS = ",.!?;:"
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A space between other white space can share a token with what stands before it.
+SPACE_IN_SPACE = re.compile(r"[^\S ] \s")
+# A line break beside other white space can share a token with it; a single space after it can't.
+BREAK_IN_SPACE = re.compile(r"\n(?<=\s\n)"), re.compile(r"\n[^\S ]")
 # Byte-level vocabularies write a byte that is no printable Latin-1 character as a character from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
@@ -30,6 +34,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def text_parts(text: str) -> list[str] | None:
+    """The parts of a text that tokenizers encode alone; none where a run of white space forbids cutting."""
+    if "  " in text or "\0" in text or SPACE_IN_SPACE.search(text):
+        return None
+    if "\n" in text and not any(pattern.search(text) for pattern in BREAK_IN_SPACE):
+        text = text.replace("\n", "\0\n\0")
+    return text.replace(" ", "\0 ").split("\0")
+
+
 class TextEncoder:
     """Encodes texts to unsigned 32-bit ids in the machine's byte order (little-endian on all common ones), as the tokenizer does without special tokens.
 
@@ -83,7 +96,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in order."""
-        split = [None if "  " in text or "\0" in text else text.replace(" ", "\0 ").split("\0") for text in texts]
+        split = [text_parts(text) for text in texts]
         if len(self.cache) > MAX_CACHED_WORDS:
             self.older, self.cache = self.cache, {}
             self.words.clear()

@@ -173,6 +173,7 @@ def test_encoder_is_exact_while_its_cache_turns_over(monkeypatch, name):
     path = tokenizer_path(name)
     encoder, plain = tokens.TextEncoder(path), Tokenizer.from_file(path)
     texts = ["the cat sat, the cat ran", "a  gap", "", "the dog ran\nhome!", "Über the " + "x" * 60, "the cat sat again"]
+    texts += ["one.\nTwo\n three\n\nfour \nfive\t\n", "a\xa0 \xa0b", "\r\n \r\nc"]
     for text in texts * 2:
         expected = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == expected
