@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from kestrel.llm.byte_dedup import drop_repeated_bytes
 from kestrel.llm.decontamination import find_leaks
 from kestrel.llm.exact_dedup import exact_copies
+from kestrel.llm.filter_audit import audit_quality_filters
 from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.near_dedup import near_duplicates
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.passage_dedup import drop_repeated_passages
+from kestrel.llm.target_sampling import sample_like_target
 from kestrel.llm.token_files import read_token_files, write_token_files
 from kestrel.llm.tokens import tokenizer_path
 from kestrel.llm.toxicity import score_toxicity
 from kestrel.llm.url_rules import judge_urls
+from kestrel.llm.window_packing import pack_windows
 from kestrel.session import new_work_dir, read_table
 
 STATED_URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -82,3 +85,18 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without strings of 100 bytes that stand earlier in the corpus, as counts and a digest."""
     kept = drop_repeated_bytes(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document placed in windows of 1024 tokens, without padding."""
+    return pack_windows(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words resemble the benchmark's."""
+    return sample_like_target(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order."""
+    return audit_quality_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
