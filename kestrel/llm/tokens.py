@@ -64,14 +64,12 @@ class TextEncoder:
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of one word, with the space before it if any, or of one run of punctuation."""
-        ids = self.words.get(word)
-        if ids is None:
-            symbols = word.lstrip(" ").lower() if self.lower_case else word
-            if not symbols.isascii():
-                symbols = symbols.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            elif symbols[0] == " ":
-                symbols = "\u0120" + symbols[1:]
-            ids = self.words[word] = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        symbols = word.lstrip(" ").lower() if self.lower_case else word
+        if not symbols.isascii():
+            symbols = symbols.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        elif symbols[0] == " ":
+            symbols = "\u0120" + symbols[1:]
+        ids = self.words[word] = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
         return ids
 
     def _encode_whole(self, parts: list[str]) -> list[bytes]:
@@ -82,15 +80,20 @@ class TextEncoder:
         return out
 
     def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        out, others = {}, []
+        out, others, words = {}, [], self.words
         for part in parts:
             word = part.rstrip(MARKS)
-            letters = word[word[:1] == " " :]
-            if letters.isalpha() and (letters.isascii() or LATIN_WORD.fullmatch(letters)):
+            ids = words.get(word)
+            if ids is None:
+                letters = word[word[:1] == " " :]
+                if not letters.isalpha() or not (letters.isascii() or LATIN_WORD.fullmatch(letters)):
+                    others.append(part)
+                    continue
                 ids = self._encode_word(word)
-                out[part] = ids if len(word) == len(part) else ids + self._encode_word(part[len(word) :])
-            else:
-                others.append(part)
+            if len(word) != len(part):
+                marks = part[len(word) :]
+                ids += words.get(marks) or self._encode_word(marks)
+            out[part] = ids
         out.update(zip(others, self._encode_whole(others)))
         return out
 
@@ -109,8 +112,10 @@ class TextEncoder:
         known = {part: self.older[part] for part in wanted.intersection(self.older)}
         cache.update(known)
         own = self._encode_parts([part for part in wanted if part not in known])
-        cache.update((part, ids) for part, ids in own.items() if len(part) <= MAX_CACHED_WORD_LENGTH)
-        long = {part: ids for part, ids in own.items() if len(part) > MAX_CACHED_WORD_LENGTH}
+        long = {part: own[part] for part in own if len(part) > MAX_CACHED_WORD_LENGTH}
+        for part in long:
+            del own[part]
+        cache.update(own)
         whole = iter(self._encode_whole([text for text, parts in zip(texts, split) if parts is None]))
         out = []
         for parts in split:
