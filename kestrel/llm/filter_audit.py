@@ -68,12 +68,25 @@ def audit_filters(rows: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
     (fails no other), `good_lost`, `toxic_lost` (marked rows removed here) and
     `shapley` (removed by this filter, summed over all orders). A part that
     loses nothing has its rows too.
+
+    The survivors of every set without the last filter are written as a table of
+    their own, so that no join is done twice and no plan holds more than one join
+    for each set with the last filter.
     """
+    path = new_work_dir(rows.sparkSession, "survivors")
+
+    def stored(left: DataFrame, passed: int) -> DataFrame:
+        left.write.parquet(f"{path}/{passed}")
+        return rows.sparkSession.read.schema(left.schema).parquet(f"{path}/{passed}")
+
     counts = [F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic")]
+    rows = stored(rows, 0)
     survivors, counted = {0: rows}, []
     for number, (_, fails) in enumerate(failing.items()):
         for passed in range(1 << number):
-            survivors[passed | 1 << number] = survivors[passed].join(fails, "row", "left_anti")
+            both = passed | 1 << number
+            left = survivors[passed].join(fails, "row", "left_anti")
+            survivors[both] = left if number == len(failing) - 1 else stored(left, both)
         counted.append(rows.join(fails, "row", "left_semi").groupBy("part").agg(*counts).withColumn("key", F.lit(-1 - number)))
     for passed, left in survivors.items():
         counted.append(left.groupBy("part").agg(*counts).withColumn("key", F.lit(passed)))
