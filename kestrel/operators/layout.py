@@ -89,13 +89,13 @@ def zip_by_position(left: DataFrame, left_order: list[Column], right: DataFrame,
 def sorted_with_place(df: DataFrame, order: list[Column], out_dir: str | None = None) -> DataFrame:
     """Globally sorted rows with their 1-based place; optionally written in that order.
 
-    The written files follow partition order and each is sorted, so reading
-    the folder in file order gives the rows in the stated order.
+    The output is dealt by ranges of places: each file holds a run of them, in
+    order, and files in name order follow each other.
     """
     placed = with_position(df, order).withColumn("pos", F.col("pos") + 1)
     if out_dir is None:
         return placed
-    placed.sortWithinPartitions("pos").write.mode("errorifexists").parquet(out_dir)
+    placed.repartitionByRange("pos").sortWithinPartitions("pos").write.mode("errorifexists").parquet(out_dir)
     return df.sparkSession.read.parquet(out_dir)
 
 

@@ -56,9 +56,16 @@ def _exists(spark: SparkSession, folder: str) -> bool:
         return False
 
 
+def _change_texts(df: DataFrame, pattern: str, change) -> DataFrame:
+    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(pattern), change(F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")) for c in texts})
+
+
 def write_format(df: DataFrame, fmt: str, path: str) -> None:
     """Store ``df`` as 'text' (delimited, with a header), 'orc' or 'parquet'."""
     if fmt == "text":
+        # A text that reads like the mark for NULL gets one more backslash, and loses it when read.
+        df = _change_texts(df, r"^\\+N\z", lambda c: F.concat(F.lit("\\"), c))
         df.write.options(**CSV_OPTIONS).csv(path)
     else:
         df.write.format(fmt).save(path)
@@ -67,7 +74,7 @@ def write_format(df: DataFrame, fmt: str, path: str) -> None:
 def read_format(spark: SparkSession, fmt: str, path: str, schema) -> DataFrame:
     """Read back what ``write_format`` stored, with the source schema."""
     if fmt == "text":
-        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+        return _change_texts(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path), r"^\\\\+N\z", lambda c: F.substring(c, 2, 1 << 30))
     return spark.read.schema(schema).format(fmt).load(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +63,10 @@ def test_partition_by_key_colocates(spark, sf_small):
 def test_group_collect_post_ids(spark, request, which):
     d = request.getfixturevalue(which)
     assert_matches(jobs.group_collect_post_ids(spark, d), lo.GROUP_COLLECT_POST_IDS_SQL, d)
+
+
+def test_sorted_posts_are_written_in_order(spark, sf_mid, tmp_path):
+    posts = spark.read.parquet(f"{sf_mid}/posts.parquet").select("post_id", "author", "ts")
+    lo.sorted_with_place(posts, [F.asc("author"), F.desc("ts"), F.asc("post_id")], str(tmp_path / "out"))
+    places = [p for file in sorted((tmp_path / "out").glob("part-*")) for p in pq.read_table(file).column("pos").to_pylist()]
+    assert places == list(range(1, posts.count() + 1))

@@ -29,10 +29,10 @@ def test_write_modes(spark, tmp_path):
 
 def test_format_round_trip_keeps_awkward_text(spark, tmp_path):
     t = datetime.datetime(2024, 3, 1, 1, 2, 3, 456789)
-    rows = [(1, 1, t, 'a,"b"\nc\t中\U0001F600'), (1, 1, t, 'a,"b"\nc\t中\U0001F600'), (2, 2, t, None), (3, 3, t, ""), (4, 4, t, "\\N?")]
+    rows = [(1, 1, t, 'a,"b"\nc\t中\U0001F600'), (1, 1, t, 'a,"b"\nc\t中\U0001F600'), (2, 2, t, None), (3, 3, t, ""), (4, 4, t, "\\N?"), (5, 5, t, "\\N"), (6, 6, t, "\\\\N")]
     df = spark.createDataFrame(rows, "post_id bigint, author bigint, ts timestamp, content string")
     got = rows_of(formats.format_roundtrip(spark, df, str(tmp_path / "fmt")))
-    assert got == [("text", 5, True), ("orc", 5, True), ("parquet", 5, True)]
+    assert got == [("text", 7, True), ("orc", 7, True), ("parquet", 7, True)]
 
 
 def test_delimited_export_keeps_fields_in_place(spark, tmp_path):
@@ -73,6 +73,24 @@ def test_json_users_keeps_bad_lines_aside(spark):
     assert same_multiset(got, [("Ana", "30", None, None), ("Bé", "41", ("x",), None), (None, None, None, "{broken"), (None, None, None, "[1]")])
 
 
+def test_json_users_are_single_objects_with_numbers_as_written(spark):
+    # Made-up records: what is wrong with a field leaves only that field empty.
+    cases = {
+        '{"age":1.50,"name":"a"}': ("a", "1.50", None, None),
+        '{"x":{"age":7},"age":1e2}': (None, "1e2", None, None),
+        '{"x":"\\"age\\":3","age":"4"}': (None, "4", None, None),
+        '{"age":3,"age":5.0}': (None, "5.0", None, None),
+        '{"name":"a","tags":"x"}': ("a", None, None, None),
+        '{"name":"a"} text': (None, None, None, '{"name":"a"} text'),
+        '{"name":"a"}{"name":"b"}': (None, None, None, '{"name":"a"}{"name":"b"}'),
+        '{"name":"a"}, {"name":"b"}': (None, None, None, '{"name":"a"}, {"name":"b"}'),
+        "{'name':'a'}": (None, None, None, "{'name':'a'}"),
+        '"{"': (None, None, None, '"{"'),
+    }
+    got = rows_of(structured.json_users(spark.createDataFrame([(c,) for c in cases], "line string")))
+    assert same_multiset(got, list(cases.values()))
+
+
 def test_nested_rows(spark):
     line = "Ann\u0001math\u0002art\u0001math\u000390.5\u0002art\u0003x\u0002math\u00031\u000112\u0002Main St\u0002Town\u0002North"
     empty = "Bob\u0001\u0001\u0001x\u0002S\u0002T\u0002P"
