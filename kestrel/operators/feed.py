@@ -20,7 +20,7 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["post_id"])
 
 
-def _event_order(action: str = "action", ts: str = "ts"):
+def event_order(action: str = "action", ts: str = "ts"):
     """Events as one sortable long: microseconds * 2, plus 1 for an unfollow.
 
     The largest code per edge is its last event (an unfollow after a follow
@@ -32,7 +32,7 @@ def _event_order(action: str = "action", ts: str = "ts"):
 
 def current_edges(follow_events: DataFrame) -> DataFrame:
     """Edges whose last event is a follow; at equal times an unfollow comes after a follow."""
-    last = follow_events.groupBy("follower", "followee").agg(F.max(_event_order()).alias("last"))
+    last = follow_events.groupBy("follower", "followee").agg(F.max(event_order()).alias("last"))
     return last.where(F.col("last") % 2 == 0).select("follower", "followee")
 
 
@@ -76,7 +76,7 @@ def user_posts(posts: DataFrame, authors: list) -> DataFrame:
 
 
 def _last_events(follow_events: DataFrame) -> DataFrame:
-    last = follow_events.groupBy("follower", "followee").agg(F.max(_event_order()).alias("last"))
+    last = follow_events.groupBy("follower", "followee").agg(F.max(event_order()).alias("last"))
     return last.select(
         "follower", "followee", F.when(F.col("last") % 2 == 0, F.lit("follow")).otherwise(F.lit("unfollow")).alias("action")
     )

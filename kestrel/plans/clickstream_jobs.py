@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.operators import baskets, keywords, visits
 from kestrel.operators import clickstream as cs
 from kestrel.session import read_table
 
@@ -41,3 +42,18 @@ def page_flow_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_path_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion rates along the page path 1, 2, 3, 4, 5."""
     return cs.page_path_conversion(read_table(spark, tables_dir, "visit_actions"), (1, 2, 3, 4, 5))
+
+
+def page_visit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, entries, exits, bounces and time spent per page."""
+    return visits.page_visit_report(read_table(spark, tables_dir, "visit_actions"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return baskets.products_bought_together(read_table(spark, tables_dir, "visit_actions"))
+
+
+def daily_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keywords of each day that most users searched for."""
+    return keywords.daily_top_keywords(read_table(spark, tables_dir, "visit_actions"), 10)

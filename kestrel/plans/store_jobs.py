@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import cells, feed
+from kestrel.operators import cells, feed, suggestions
 from kestrel.operators.textlogs import lines_under
 from kestrel.session import new_work_dir, read_table
 
@@ -60,6 +60,13 @@ def follow_edges_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.current_edges(read_table(spark, tables_dir, "follow_events"))
 
 
+def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten accounts for every user to follow next; the current edges are worked out once and written."""
+    path = new_work_dir(spark, "edges")
+    follow_edges_current(spark, tables_dir).write.parquet(path)
+    return suggestions.follow_suggestions(spark.read.schema("follower bigint, followee bigint").parquet(path), 10)
+
+
 def _inbox(spark, tables_dir):
     edges = feed.current_edges(read_table(spark, tables_dir, "follow_events"))
     return feed.inbox(edges, read_table(spark, tables_dir, "posts"), 2)

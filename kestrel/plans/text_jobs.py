@@ -10,6 +10,7 @@ from kestrel.functions.sql_functions import register_regex_split, sql_literal
 
 from kestrel.operators import joins as jn
 from kestrel.operators import textlogs as tx
+from kestrel.operators import video_links
 from kestrel.session import new_work_dir, read_table
 
 
@@ -103,3 +104,8 @@ def cogroup_order_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secondary_sort_order_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product and order records grouped by product id, sorted within each group."""
     return jn.secondary_sort_order_product(*_orders_products(spark, tables_dir))
+
+
+def video_category_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links from the categories of videos to the categories of their related videos."""
+    return video_links.video_category_links(_lines(spark, tables_dir, "video"))
