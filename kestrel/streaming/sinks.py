@@ -43,6 +43,13 @@ def to_broker(stream: DataFrame, checkpoint: str, fmt: str = "kafka", options: d
     return _finish(writer, checkpoint, until_done)
 
 
+def run_batches(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append", until_done: bool = True
+):
+    """Hand each micro-batch and its id to ``write``; after a failure the same id comes again with the same rows."""
+    return _finish(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint, until_done)
+
+
 def per_batch(stream: DataFrame, out_dir: str, checkpoint: str, fn: Callable[[DataFrame], DataFrame] | None = None,
               output_mode: str = "append", until_done: bool = True):
     """Apply ``fn`` to each micro-batch and write the result to ``<out>/batch_id=<n>``.
@@ -56,8 +63,7 @@ def per_batch(stream: DataFrame, out_dir: str, checkpoint: str, fn: Callable[[Da
         result = fn(batch) if fn is not None else batch
         result.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    return _finish(writer, checkpoint, until_done)
+    return run_batches(stream, write_batch, checkpoint, output_mode, until_done)
 
 
 def batches_table(spark: SparkSession, out_dir: str) -> DataFrame:
