@@ -13,7 +13,7 @@ import math
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.html_items import extract_items
@@ -99,31 +99,38 @@ def title_tokens(col: str = "title"):
     return F.transform(F.regexp_extract_all(F.coalesce(F.col(col), F.lit("")), F.lit(TOKEN), 0), lambda t: F.lower(t))
 
 
-def term_search(index: DataFrame, term: str, offset: int = 0, size: int = 10) -> DataFrame:
-    """One page of BM25 matches of ``term`` in titles, best first.
+def write_search_index(index: DataFrame, out_dir: str) -> None:
+    """Write the titles of an index by token, and the totals that scores need.
 
-    Corpus statistics (N, average length, document frequency) are one
-    aggregate; they come back to the driver as three numbers and enter the
-    score as literals. Only ``offset + size`` rows per task take part in the
-    final ordering.
+    ``tokens`` has a row per document and distinct token, with the title itself,
+    sorted by token: a search reads only the parts of files that hold its term.
+    A token that most titles have is cut at document boundaries like any range.
     """
-    term = term.lower()
-    docs = index.select("batch_id", "item_no", "title", title_tokens().alias("tokens")).select(
-        "batch_id", "item_no", "title",
-        F.size("tokens").alias("dl"),
-        F.size(F.filter("tokens", lambda t: t == F.lit(term))).alias("tf"),
+    docs = index.select("batch_id", "item_no", "title", title_tokens().alias("tokens"))
+    counted = F.transform(F.array_distinct("tokens"), lambda t: F.struct(t.alias("token"), F.size(F.filter("tokens", lambda o: o == t)).alias("tf")))
+    rows = docs.select("batch_id", "item_no", "title", F.size("tokens").alias("dl"), F.explode(counted).alias("t"))
+    order = ["token", "batch_id", "item_no"]
+    rows.select("t.token", "batch_id", "item_no", "title", "t.tf", "dl").repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(
+        f"{out_dir}/tokens"
     )
-    stats = docs.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl"), F.count_if(F.col("tf") > 0).alias("df")).first()
-    n, avgdl, df = stats["n"], stats["avgdl"], stats["df"]
-    if not df:
-        return docs.select("batch_id", "item_no", "title", F.lit(0.0).alias("score"), F.lit(0).alias("rank")).limit(0)
+    docs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("tokens")).alias("avgdl")).write.parquet(f"{out_dir}/totals")
+
+
+def term_search(spark: SparkSession, index_dir: str, term: str, offset: int = 0, size: int = 10) -> DataFrame:
+    """One page of BM25 matches of ``term`` in the titles of a written index, best first.
+
+    Only ``offset + size`` rows per task take part in the final ordering.
+    """
+    found = spark.read.parquet(f"{index_dir}/tokens").where(F.col("token") == term.lower())
+    n, avgdl = spark.read.parquet(f"{index_dir}/totals").first()
+    df = found.count()
     idf = math.log(1 + (n - df + 0.5) / (df + 0.5))
     tf = F.col("tf").cast("double")
-    score = F.lit(idf) * tf * F.lit(BM25_K1 + 1) / (tf + F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("dl") / F.lit(avgdl)))
+    length = F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("dl") / F.lit(avgdl or 1.0)
+    score = F.lit(idf) * tf * F.lit(BM25_K1 + 1) / (tf + F.lit(BM25_K1) * length)
     order = [F.desc("_rounded"), F.asc("batch_id"), F.asc("item_no")]
     hits = (
-        docs.where(F.col("tf") > 0)
-        .select("batch_id", "item_no", "title", score.alias("score"))
+        found.select("batch_id", "item_no", "title", score.alias("score"))
         .withColumn("_rounded", F.round("score", 9))
         .orderBy(*order)
         .limit(offset + size)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-INBOX_COLUMNS = ["reader", "author", "post_id", "ts"]
+from kestrel.sources.changes import ChangeLog
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -75,91 +75,46 @@ def user_posts(posts: DataFrame, authors: list) -> DataFrame:
     return distinct_posts(posts.where(F.col("author").isin(list(authors)))).select("post_id", "author", "ts", "content")
 
 
-def _last_events(follow_events: DataFrame) -> DataFrame:
-    last = follow_events.groupBy("follower", "followee").agg(F.max(event_order()).alias("last"))
-    return last.select(
-        "follower", "followee", F.when(F.col("last") % 2 == 0, F.lit("follow")).otherwise(F.lit("unfollow")).alias("action")
-    )
-
-
-def advance_edges(edges_before: DataFrame, batch_events: DataFrame) -> DataFrame:
-    """Edges after one batch: an edge's last event in the batch decides, else it stays as it was."""
-    last = _last_events(batch_events)
-    untouched = edges_before.join(last, ["follower", "followee"], "left_anti")
-    return untouched.unionByName(last.where(F.col("action") == "follow").select("follower", "followee"))
-
-
-def advance_newest(newest_before: DataFrame, new_posts: DataFrame, keep: int = 2) -> DataFrame:
-    """Each author's ``keep`` newest posts after adding a batch of posts."""
-    w = Window.partitionBy("author").orderBy(F.desc("ts"), F.desc("post_id"))
-    merged = newest_before.unionByName(new_posts.select("post_id", "author", "ts")).dropDuplicates(["post_id"])
-    return merged.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= keep).drop("_n")
-
-
-def maintain_step(
-    state: DataFrame, edges_before: DataFrame, edges_after: DataFrame, newest_after: DataFrame, new_posts: DataFrame, keep: int = 2
-) -> DataFrame:
-    """Advance an inbox over one batch of events and posts.
-
-    * unfollow: entries of edges that stopped existing are removed;
-    * follow: new edges are back-filled with the author's newest posts so far;
-    * publish: new posts fan out to the author's followers, and each
-      (reader, author) is trimmed back to its ``keep`` newest posts.
-    """
-    kept_edges = edges_after.join(edges_before, ["follower", "followee"], "left_semi")
-    added_edges = edges_after.join(edges_before, ["follower", "followee"], "left_anti")
-    survived = state.join(
-        kept_edges.select(F.col("follower").alias("reader"), F.col("followee").alias("author")), ["reader", "author"], "left_semi"
-    )
-    fanned = inbox(kept_edges, new_posts, keep)
-    backfilled = added_edges.join(newest_after, added_edges["followee"] == newest_after["author"]).select(
-        F.col("follower").alias("reader"), "author", "post_id", "ts"
-    )
-    merged = survived.unionByName(fanned).unionByName(backfilled).dropDuplicates(["reader", "post_id"])
-    w = Window.partitionBy("reader", "author").orderBy(F.desc("ts"), F.desc("post_id"))
-    return merged.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= keep).drop("_n")
+def _newest_per_author(posts: DataFrame, keep: int) -> DataFrame:
+    """(author, posts): an array of each author's ``keep`` newest posts."""
+    return newest_posts(posts, keep).groupBy("author").agg(F.collect_list(F.struct("post_id", "ts")).alias("posts"))
 
 
 def maintain_inbox(
-    spark: SparkSession, follow_events: DataFrame, posts: DataFrame, out_dir: str, batches: int = 4, keep: int = 2
+    spark: SparkSession, follow_events: DataFrame, posts: DataFrame, out_dir: str, batches: int = 4, keep: int = 2, snapshot_every: int = 16
 ) -> DataFrame:
     """Apply events and posts in time order, ``batches`` time slices at a time.
 
-    Each batch reads only its own events and posts. The state carried from
-    batch to batch (current edges, each author's newest posts and the inbox)
-    is written to ``out_dir/<part>/batch=<i>`` and read back, which cuts the
-    lineage and lets a failed run resume from the last written batch. The
-    final inbox equals ``inbox`` over everything, whatever the boundaries.
+    Edges, each author's newest posts, and inboxes are kept as change logs under
+    ``out_dir``. A batch reads its own events and posts and writes what they
+    change: edges that were followed or left, authors who posted, and the inbox
+    entries of those edges and of those authors' followers. The final inbox equals
+    ``inbox`` over everything, whatever the boundaries.
     """
-    posts_d = posts.select("post_id", "author", "ts")
-    bounds = (
-        follow_events.select("ts").unionByName(posts_d.select("ts")).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    )
-    edges = spark.createDataFrame([], "follower bigint, followee bigint")
-    newest = spark.createDataFrame([], "post_id bigint, author bigint, ts timestamp")
-    state = spark.createDataFrame([], "reader bigint, author bigint, post_id bigint, ts timestamp")
-    if bounds["lo"] is None:
-        return state
-    lo, hi = bounds["lo"], bounds["hi"]
-    span = (hi - lo) / batches
-    prev_cut = None
-    for i in range(batches):
-        cut = hi if i == batches - 1 else lo + span * (i + 1)
-        in_batch = F.col("ts") <= F.lit(cut)
-        if prev_cut is not None:
-            in_batch = in_batch & (F.col("ts") > F.lit(prev_cut))
-        new_posts = posts_d.where(in_batch).dropDuplicates(["post_id"])
-
-        def saved(part: str, df: DataFrame) -> DataFrame:
-            path = f"{out_dir}/{part}/batch={i}"
-            df.write.mode("errorifexists").parquet(path)
-            return spark.read.parquet(path)
-
-        # Each state is written and read back before the next step uses it,
-        # so no step recomputes another from lineage.
-        edges_after = saved("edges", advance_edges(edges, follow_events.where(in_batch)))
-        newest_after = saved("newest", advance_newest(newest, new_posts, keep))
-        state = saved("inbox", maintain_step(state, edges, edges_after, newest_after, new_posts, keep))
-        edges, newest = edges_after, newest_after
-        prev_cut = cut
-    return state.select(*INBOX_COLUMNS)
+    posts = posts.select("post_id", "author", "ts")
+    lo, hi = follow_events.select("ts").unionByName(posts.select("ts")).agg(F.min("ts"), F.max("ts")).first()
+    post_list = "posts array<struct<post_id: bigint, ts: timestamp>>"
+    edges = ChangeLog(spark, f"{out_dir}/edges", "follower bigint, followee bigint", "", snapshot_every)
+    newest = ChangeLog(spark, f"{out_dir}/newest", "author bigint", post_list, snapshot_every)
+    entries = ChangeLog(spark, f"{out_dir}/inbox", "reader bigint, author bigint", post_list, snapshot_every)
+    for batch in range(batches if lo is not None else 0):
+        in_batch = F.lit(True) if batch == batches - 1 else F.col("ts") <= F.lit(lo + (hi - lo) / batches * (batch + 1))
+        if batch:
+            in_batch = in_batch & (F.col("ts") > F.lit(lo + (hi - lo) / batches * batch))
+
+        last = follow_events.where(in_batch).groupBy("follower", "followee").agg(F.max(event_order()).alias("last"))
+        turned = edges.write(batch, last.withColumn("gone", F.col("last") % 2 == 1))
+
+        new = posts.where(in_batch)
+        before = newest.read(before_any=batch == 0).join(new.select("author").distinct(), "author", "left_semi")
+        known = before.select("author", F.explode("posts").alias("p")).select("p.post_id", "author", "p.ts")
+        wrote = newest.write(batch, _newest_per_author(known.unionByName(new), keep).withColumn("gone", F.lit(False)))
+
+        fanned = edges.read().withColumnRenamed("followee", "author").join(wrote, "author").select("follower", "author", "posts")
+        begun = turned.where("NOT gone").withColumnRenamed("followee", "author").drop("gone")
+        filled = begun.join(wrote.select("author"), "author", "left_anti").join(newest.read(), "author").select("follower", "author", "posts")
+        left = turned.where("gone").select("follower", F.col("followee").alias("author"), F.lit(None).alias("posts"), "gone")
+        changes = fanned.unionByName(filled).withColumn("gone", F.lit(False)).unionByName(left)
+        entries.write(batch, changes.withColumnRenamed("follower", "reader"))
+    inboxes = entries.read(before_any=lo is None)
+    return inboxes.select("reader", "author", F.explode("posts").alias("p")).select("reader", "author", "p.post_id", "p.ts")

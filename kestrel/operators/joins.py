@@ -117,6 +117,8 @@ LEFT JOIN (SELECT product_id, arg_max(product_name, (path, line_no)) AS product_
   ON o.product_id = p.product_id
 """
 
+ORDER_PRODUCT_LOOKUP_SQL = f"SELECT order_id, coalesce(product_name, 'unknown') AS product_name, amount FROM ({ORDER_PRODUCT_MAP_JOIN_SQL})"
+
 
 def lookup_default(df: DataFrame, lookup: DataFrame, key: str, value: str, order: str, default=0) -> DataFrame:
     """Attach ``value`` from ``lookup`` by ``key``; of several entries the last by ``order`` wins, a miss gives ``default``.

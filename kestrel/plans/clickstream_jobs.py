@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import baskets, keywords, visits
+from kestrel.operators import baskets, city_reports, keywords, visits
 from kestrel.operators import clickstream as cs
 from kestrel.session import read_table
 
@@ -57,3 +57,13 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten keywords of each day that most users searched for."""
     return keywords.daily_top_keywords(read_table(spark, tables_dir, "visit_actions"), 10)
+
+
+def city_activity_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's actions day by day, with running totals and changes."""
+    return city_reports.city_activity_series(read_table(spark, tables_dir, "visit_actions"))
+
+
+def city_category_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's interest in category 1 and in all others."""
+    return city_reports.city_category_interest(read_table(spark, tables_dir, "visit_actions"), 1)

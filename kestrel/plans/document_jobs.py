@@ -48,23 +48,29 @@ def docs_get_by_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dx.get_by_ids(dx.apply_batches(batches), ids)
 
 
-def most_common_title_term(index: DataFrame) -> str:
-    """The most frequent title token of the index (ties: smaller token)."""
+def _search_index(spark: SparkSession, tables_dir: str) -> str:
+    out = new_work_dir(spark, "search-index")
+    dx.write_search_index(_index(spark, tables_dir), out)
+    return out
+
+
+def most_common_title_term(spark: SparkSession, index_dir: str) -> str:
+    """The most frequent title token of a written index (ties: smaller token)."""
     row = (
-        index.select(F.explode(dx.title_tokens()).alias("t")).groupBy("t").count()
-        .orderBy(F.desc("count"), "t").limit(1).collect()
+        spark.read.parquet(f"{index_dir}/tokens").groupBy("token").agg(F.sum("tf").alias("n"))
+        .orderBy(F.desc("n"), "token").limit(1).collect()
     )
-    return row[0]["t"] if row else ""
+    return row[0]["token"] if row else ""
 
 
 def term_search_paged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First page (ten hits) of a search for the most common title term."""
-    index = _index(spark, tables_dir)
-    return dx.term_search(index, most_common_title_term(index), 0, 10).select("batch_id", "item_no", "title", "score", "rank")
+    index = _search_index(spark, tables_dir)
+    return dx.term_search(spark, index, most_common_title_term(spark, index), 0, 10)
 
 
 def search_highlight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same hits with the matched term wrapped in highlight tags."""
-    index = _index(spark, tables_dir)
-    term = most_common_title_term(index)
-    return dx.highlight(dx.term_search(index, term, 0, 10), term)
+    index = _search_index(spark, tables_dir)
+    term = most_common_title_term(spark, index)
+    return dx.highlight(dx.term_search(spark, index, term, 0, 10), term)

@@ -30,9 +30,10 @@ def heavy_row_keys(writes: DataFrame, n: int = 2) -> list[str]:
 
 
 def cells_get(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All kept versions (up to three) of the cells of the two busiest rows."""
+    """All kept versions (up to three) of the cells of the two busiest rows; only their writes are replayed."""
     writes = read_table(spark, tables_dir, "cell_writes")
-    return cells.get_cells(cells.apply_writes(writes, 3), heavy_row_keys(writes), versions=0)
+    keys = heavy_row_keys(writes)
+    return cells.get_cells(cells.apply_writes(writes.where(F.col("row_key").isin(keys)), 3), keys, versions=0)
 
 
 def cells_scan_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

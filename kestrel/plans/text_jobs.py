@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.functions.sql_functions import register_regex_split, sql_literal
 
@@ -96,6 +97,13 @@ def order_product_map_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jn.order_product_map_join(*_orders_products(spark, tables_dir))
 
 
+def order_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line with the last name listed for its product, or "unknown"."""
+    orders, products = _orders_products(spark, tables_dir)
+    names = products.select("product_id", "product_name", F.struct("path", "line_no").alias("place"))
+    return jn.lookup_default(orders, names, "product_id", "product_name", "place", "unknown").select("order_id", "product_name", "amount")
+
+
 def cogroup_order_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order amounts and product names side by side per product id."""
     return jn.cogroup_order_product(*_orders_products(spark, tables_dir))

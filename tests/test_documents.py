@@ -61,12 +61,16 @@ def bm25_by_hand(titles: dict, term: str):
     return sorted(scores.items(), key=lambda kv: (-round(kv[1], 9), kv[0]))
 
 
-def test_term_search_matches_hand_scoring(spark, sf_mid):
+def test_term_search_matches_hand_scoring(spark, sf_mid, tmp_path):
     batches = spark.read.parquet(f"{sf_mid}/doc_batches.parquet")
     index = dx.apply_batches(batches)
     titles = {(r.batch_id, r.item_no): r.title for r in index.collect()}
     expected = bm25_by_hand(titles, "vopalo")
-    got = dx.term_search(index, "Vopalo", offset=2, size=5).orderBy("rank").collect()
+    dx.write_search_index(index, str(tmp_path / "index"))
+    page = dx.term_search(spark, str(tmp_path / "index"), "Vopalo", offset=2, size=5)
+    assert "PushedFilters: [IsNotNull(token), EqualTo(token,vopalo)]" in page._jdf.queryExecution().executedPlan().toString()
+    assert dx.term_search(spark, str(tmp_path / "index"), "absent term").count() == 0
+    got = page.orderBy("rank").collect()
     assert [((r.batch_id, r.item_no), r.rank) for r in got] == [(k, i + 3) for i, (k, _) in enumerate(expected[2:7])]
     assert all(abs(r.score - dict(expected)[(r.batch_id, r.item_no)]) < 1e-9 for r in got)
 

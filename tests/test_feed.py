@@ -30,11 +30,11 @@ def test_inbox_matches_model(spark, request, which):
     assert same_multiset(got, inbox_by_hand(d))
 
 
-@pytest.mark.parametrize("batches", [1, 3])
+@pytest.mark.parametrize("batches", [1, 5])
 def test_maintained_inbox_equals_recomputed(spark, odd_dir, tmp_path, batches):
     fe = spark.read.parquet(f"{odd_dir}/follow_events.parquet")
     posts = spark.read.parquet(f"{odd_dir}/posts.parquet")
-    got = rows_of(feed.maintain_inbox(spark, fe, posts, str(tmp_path / "inbox"), batches))
+    got = rows_of(feed.maintain_inbox(spark, fe, posts, str(tmp_path / "inbox"), batches, snapshot_every=2))
     assert same_multiset(got, rows_of(feed.inbox(feed.current_edges(fe), posts)))
 
 
