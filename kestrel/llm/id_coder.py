@@ -4,11 +4,12 @@ A block holds up to BLOCK ids and starts from a fresh model, so it can be read
 alone. The blocks of one call are coded side by side as the lanes of numpy
 arrays: step i handles id i of every block.
 
-For each id the model offers the id that last followed the last two ids, the one
-that last followed the last id, and the most frequent one so far. Each order's
-weight is its rate of hits in this block, kept apart by whether the guess held
-last time; equal guesses add their weights, and the rest of the probability is
-spread over all ids. The coder narrows its range by the weight of what came.
+Order 0 is a table of how frequent each id is among all ids of the call; it is
+stored with the blocks. For each id the model also offers the id that last
+followed the last two ids, and the one that last followed the last id. Their
+weights are their rates of hits in this block, kept apart by whether the guess
+held last time; what is left of the probability is spread by the table. The coder
+narrows its range by the share of what came.
 """
 
 from __future__ import annotations
@@ -18,67 +19,59 @@ import numpy as np
 BLOCK = 4096
 SLOTS = 1024
 SCALE = 12
-ID_BITS = 17
-TOTAL_BITS = SCALE + ID_BITS
+SHARE_BITS = 20
+TOTAL_BITS = SCALE + SHARE_BITS
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
 
 
 class Mixer:
-    """Predictions and weights of all lanes; coder and decoder drive it alike."""
+    """Guesses of orders 2 and 1 and their weights, for all lanes; coder and decoder drive it alike."""
 
     def __init__(self, lanes: int):
         self.base = np.arange(lanes, dtype=np.int64) * SLOTS
         self.last = [np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)]
         self.followers = [np.full(lanes * SLOTS, -1, np.int32) for _ in range(2)]
         self.held = [np.zeros(lanes * SLOTS, np.int8) for _ in range(2)]
-        self.counts = np.zeros(lanes * SLOTS, np.int16)
-        self.top = np.full(lanes, -1, np.int32)
-        self.top_count = np.zeros(lanes, np.int16)
         self.lane = np.arange(lanes, dtype=np.int64) * 2
-        self.rates = [np.full(lanes * 2, 1 << (SCALE - 2), np.int32) for _ in range(3)]
+        self.rates = [np.full(lanes * 2, 1 << (SCALE - 2), np.int32) for _ in range(2)]
 
     def guess(self) -> None:
-        """Sets guesses and weights for the next id, from order 2 down to order 0."""
+        """Sets the two guesses for the next id, their weights, and what is left for order 0."""
         one, two = self.last
         self.slots = [self.base + (one * 7 + two * 31) % SLOTS, self.base + one % SLOTS]
-        self.guesses = [f[s] for f, s in zip(self.followers, self.slots)] + [self.top]
-        self.levels = [self.lane + h[s] for h, s in zip(self.held, self.slots)] + [self.lane]
-        rest = np.int32(1 << SCALE)
-        self.weights = []
-        for rates, level, guess in zip(self.rates, self.levels, self.guesses):
-            weight = (rest * rates[level] >> SCALE) * (guess >= 0)
-            self.weights.append(weight)
-            rest = rest - weight
-        second, first, zero = self.guesses
-        w2, w1, w0 = self.weights
-        same = first == second
-        moved = w1 * same
-        w2, w1 = w2 + moved, w1 - moved
-        same = zero == second
-        moved = w0 * same
-        w2, w0 = w2 + moved, w0 - moved
-        moved = w0 * (zero == first)
-        self.weights = [w2, w1 + moved, w0 - moved]
-        self.spread = rest
+        self.guesses = second, first = [f[s] for f, s in zip(self.followers, self.slots)]
+        self.levels = [self.lane + h[s] for h, s in zip(self.held, self.slots)]
+        w2 = self.rates[0][self.levels[0]] * (second >= 0)
+        w1 = ((1 << SCALE) - w2) * self.rates[1][self.levels[1]] >> SCALE
+        w1 *= first >= 0
+        self.rest = (1 << SCALE) - w2 - w1
+        moved = w1 * (first == second)
+        self.weights = w2 + moved, w1 - moved
 
     def learn(self, ids: np.ndarray) -> None:
-        """Adapts weights and tables to the ids that came."""
-        for rates, level, guess in zip(self.rates, self.levels, self.guesses):
-            rate = rates[level]
-            rates[level] = rate + (((guess == ids) * np.int32(4000) - rate) >> 5) + 1
-        for followers, held, slots, guess in zip(self.followers, self.held, self.slots, self.guesses):
-            held[slots] = guess == ids
+        """Adapts weights and guesses to the ids that came."""
+        for rates, level, followers, held, slots, guess in zip(
+            self.rates, self.levels, self.followers, self.held, self.slots, self.guesses
+        ):
+            hit, rate = guess == ids, rates[level]
+            rates[level] = rate + ((hit * np.int32(4000) - rate) >> 5) + 1
+            held[slots] = hit
             followers[slots] = ids
-        slots = self.base + ids % SLOTS
-        count = self.counts[slots] + np.int16(1)
-        self.counts[slots] = count
-        more = count > self.top_count
-        self.top = np.where(more, ids, self.top)
-        self.top_count = np.maximum(count, self.top_count)
         self.last = [ids.astype(np.int64), self.last[0]]
 
 
+def id_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids, each one's share of 2**SHARE_BITS by frequency (1 at least), and the place of every id among them."""
+    known, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if len(known) > 1 << SHARE_BITS:
+        raise ValueError(f"more than {1 << SHARE_BITS} different ids in one group of blocks")
+    shares = 1 + counts * ((1 << SHARE_BITS) - len(known)) // max(1, len(ids))
+    if len(known):
+        shares[np.argmax(shares)] += (1 << SHARE_BITS) - shares.sum()
+    return known, shares, places
+
+
 def _renormalise(low: np.ndarray, span: np.ndarray, shift) -> None:
     """Move finished words out of each lane's range, in place; `shift` gets the lanes concerned."""
     while True:
@@ -92,11 +85,13 @@ def _renormalise(low: np.ndarray, span: np.ndarray, shift) -> None:
         low[ready], span[ready] = own << WORD, width << WORD
 
 
-def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code ids in blocks of BLOCK; returns the 16-bit words of each block and all words, block by block."""
+def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code ids in blocks of BLOCK; returns the table of ids and shares, the 16-bit words of each block, and all words."""
+    known, shares, places = id_shares(ids)
+    starts = np.cumsum(shares) - shares
     lanes = max(1, -(-len(ids) // BLOCK))
     padded = np.zeros(lanes * BLOCK, np.int32)
-    padded[: len(ids)] = ids
+    padded[: len(ids)] = places
     steps = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)
     mixer = Mixer(lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, np.uint64((1 << 64) - 1))
@@ -108,14 +103,12 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     for now in steps[: min(len(ids), BLOCK)]:
         mixer.guess()
-        w2, w1, w0 = mixer.weights
-        g2, g1, g0 = mixer.guesses
-        two, one, zero = (now == g2) & (w2 > 0), (now == g1) & (w1 > 0), (now == g0) & (w0 > 0)
-        start = np.where(two, 0, np.where(one, w2, np.where(zero, w2 + w1, w2 + w1 + w0))).astype(np.int64) << ID_BITS
-        width = np.where(two, w2, np.where(one, w1, w0)).astype(np.int64) << ID_BITS
-        hit = two | one | zero
-        start = np.where(hit, start, start + now.astype(np.int64) * mixer.spread)
-        width = np.where(hit, width, mixer.spread)
+        (w2, w1), (g2, g1), rest = mixer.weights, mixer.guesses, mixer.rest
+        two, one = (now == g2) & (w2 > 0), (now == g1) & (w1 > 0)
+        guessed = two | one
+        start = np.where(two, 0, np.where(one, w2, w2 + w1)).astype(np.int64) << SHARE_BITS
+        start = np.where(guessed, start, start + starts[now] * rest)
+        width = np.where(guessed, np.where(two, w2, w1).astype(np.int64) << SHARE_BITS, shares[now] * rest)
         unit = span >> np.uint64(TOTAL_BITS)
         low += unit * start.astype(np.uint64)
         span = unit * width.astype(np.uint64)
@@ -125,11 +118,12 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(4):
         put(every, low >> np.uint64(48))
         low <<= WORD
-    return used, out[np.arange(out.shape[1]) < used[:, None]]
+    return known, shares, used, out[np.arange(out.shape[1]) < used[:, None]]
 
 
-def decode_blocks(sizes: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
+def decode_blocks(known: np.ndarray, shares: np.ndarray, sizes: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
     """The `count` ids that `encode_blocks` coded."""
+    starts, owner = np.cumsum(shares) - shares, np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     lanes = len(sizes)
     words = np.concatenate([words, np.zeros(8, np.uint16)]).astype(np.uint64)
     place = np.cumsum(sizes) - sizes
@@ -147,23 +141,18 @@ def decode_blocks(sizes: np.ndarray, words: np.ndarray, count: int) -> np.ndarra
 
     for step in range(min(count, BLOCK)):
         mixer.guess()
-        w2, w1, w0 = mixer.weights
-        g2, g1, g0 = mixer.guesses
+        (w2, w1), (g2, g1), rest = mixer.weights, mixer.guesses, mixer.rest.astype(np.int64)
         unit = span >> np.uint64(TOTAL_BITS)
         at = ((code - low) // unit).astype(np.int64)
-        share = at >> ID_BITS
-        two, one, zero = share < w2, share < w2 + w1, share < w2 + w1 + w0
-        known = w2 + w1 + w0
-        spread = mixer.spread.astype(np.int64)
-        other = (at - (known.astype(np.int64) << ID_BITS)) // spread
-        now = np.where(two, g2, np.where(one, g1, np.where(zero, g0, other))).astype(np.int32)
-        start = np.where(two, 0, np.where(one, w2, np.where(zero, w2 + w1, known))).astype(np.int64) << ID_BITS
-        width = np.where(two, w2, np.where(one, w1, w0)).astype(np.int64) << ID_BITS
-        start = np.where(zero, start, start + other * spread)
-        width = np.where(zero, width, spread)
+        guessed = (w2 + w1).astype(np.int64) << SHARE_BITS
+        two, one = at < w2.astype(np.int64) << SHARE_BITS, at < guessed
+        other = owner[np.where(one, 0, (at - guessed) // rest)]
+        now = np.where(two, g2, np.where(one, g1, other)).astype(np.int32)
+        start = np.where(two, 0, np.where(one, w2.astype(np.int64) << SHARE_BITS, guessed + starts[other] * rest))
+        width = np.where(one, np.where(two, w2, w1).astype(np.int64) << SHARE_BITS, shares[other] * rest)
         low += unit * start.astype(np.uint64)
         span = unit * width.astype(np.uint64)
         _renormalise(low, span, take)
         mixer.learn(now)
         steps[step] = now
-    return np.ascontiguousarray(steps.T).reshape(-1)[:count]
+    return known[np.ascontiguousarray(steps.T).reshape(-1)[:count]]

@@ -149,8 +149,19 @@ def test_packing_and_token_files(spark, docs, tmp_path):
 
 @pytest.mark.parametrize("ids", [[], [5], [50256] * 9000, list(range(5000)) * 2])
 def test_id_coder_round_trip(ids):
-    sizes, words = encode_blocks(np.array(ids, np.uint32))
-    assert decode_blocks(sizes, words, len(ids)).tolist() == ids
+    *coded, words = encode_blocks(np.array(ids, np.uint32))
+    assert decode_blocks(*coded, words, len(ids)).tolist() == ids
+
+
+def test_id_coder_beats_the_frequencies_of_single_ids():
+    """Ids of a skewed vocabulary beyond 17 bits, in runs that come back."""
+    random = np.random.default_rng(0)
+    runs = (random.zipf(1.3, (2000, 8)) % 50_000 + 4_000_000_000).astype(np.uint32)
+    ids = runs[random.zipf(1.5, 20_000) % 2000].ravel()
+    *coded, words = encode_blocks(ids)
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert 16 * len(words) < len(ids) * -(share * np.log2(share)).sum()
+    assert (decode_blocks(*coded, words, len(ids)) == ids).all()
 
 
 def test_full_bins_close_first():
