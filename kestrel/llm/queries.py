@@ -17,7 +17,7 @@ from kestrel.llm.target_sampling import sample_like_target
 from kestrel.llm.token_files import read_token_files, write_token_files
 from kestrel.llm.tokens import tokenizer_path
 from kestrel.llm.toxicity import score_toxicity
-from kestrel.llm.url_rules import judge_urls
+from kestrel.llm.url_rules import judge_urls, judged_by_rules
 from kestrel.llm.window_packing import pack_windows
 from kestrel.session import new_work_dir, read_table
 
@@ -36,12 +36,9 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict for every page; pages labelled toxic or of low quality teach the rules."""
+    """A verdict for every page; the pages that stated rules decide teach the rules for all others."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, tables_dir, "labels").withColumnRenamed("doc_id", "page_id")
-    bad = (F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)
-    labelled = pages.join(labels, "page_id").select("url", bad.alias("bad"))
-    return judge_urls(pages, labelled, STATED_URL_RULES)
+    return judge_urls(pages, judged_by_rules(pages, STATED_URL_RULES), STATED_URL_RULES)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

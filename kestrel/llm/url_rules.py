@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,14 +58,23 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: (w != "") & ~w.rlike("^[0-9]+$")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_pages: int = 20, min_confidence: float = 0.5) -> DataFrame:
+def judged_by_rules(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """The pages that a stated rule decides, as examples for mining: `url` and `bad`."""
+    _, verdict = longest_rule(url_host(F.col("url")), url_path(F.col("url")), rules)
+    return pages.select("url", (verdict == "block").alias("bad")).where("bad IS NOT NULL")
+
+
+def mine_rules(
+    labelled: DataFrame, ignored: tuple[str, ...] = (), min_support: float = 0.002, min_pages: int = 20, min_confidence: float = 0.9
+) -> DataFrame:
     """Token combinations that mark bad pages: `antecedent`, `confidence` and the rarest token as `key`.
 
     `labelled` has `url` and boolean `bad`. A combination needs a share
-    `min_support` of the pages and at least `min_pages` of them.
+    `min_support` of the pages and at least `min_pages` of them. Tokens in
+    `ignored` take no part.
     """
     baskets = labelled.where(F.col("url").isNotNull()).select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
+        F.concat(F.array_except(url_tokens(F.col("url")), F.array(*map(F.lit, ignored)).cast("array<string>")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
     )
     support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
@@ -88,8 +99,11 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], id_
     combination that its URL holds, else null. Null URLs and those without `://`
     have an empty host and path. Each distinct URL is matched once: a mined rule
     is indexed under its rarest token, and a URL that has it must hold the rest.
+    Mined rules never use the stated rules' own words: where those decide, they
+    have decided already, and elsewhere they would only repeat their bias.
     """
-    mined = mine_rules(labelled)
+    stated = tuple(sorted({word for rule in rules for word in re.split("[^a-z0-9-]+", rule.lower()) if word}))
+    mined = mine_rules(labelled, stated)
     urls = pages.select("url").where(F.col("url").isNotNull()).distinct().withColumn("tokens", url_tokens(F.col("url")))
     hits = (
         urls.select("url", "tokens", F.explode("tokens").alias("key"))
