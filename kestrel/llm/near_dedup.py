@@ -16,8 +16,8 @@ from kestrel.session import new_work_dir
 SKETCH = 64
 LEAST_OVERLAP = 26
 SAMPLE = 256
-# How far an estimate may fall short: over four standard deviations where SAMPLE cuts the union, else only chance collisions.
-MARGIN, WHOLE_MARGIN = 0.1, 0.01
+# How far an estimate may fall short: six standard deviations or more where SAMPLE cuts the union, else only chance collisions.
+MARGIN, WHOLE_MARGIN = 0.15, 0.01
 SETS = "block int, id bigint, n bigint, sum1 bigint, sum2 bigint"
 CANDIDATES = "id bigint, n bigint, rare bigint, sketch array<bigint>, sample array<int>, shingles array<bigint>"
 
