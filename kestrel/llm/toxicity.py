@@ -137,19 +137,24 @@ class ExampleIndex:
         self.places, self.weights = example[order], weights[order]
         self.bounds = np.searchsorted(number[order], np.arange(len(self.terms) + 1))
 
-    def unit(self, text: np.ndarray, number: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+    def unit(self, text: np.ndarray, number: np.ndarray, counts: np.ndarray, texts: int, unknown: np.ndarray | float = 0) -> np.ndarray:
+        """Weights of terms in vectors of length 1; `unknown` is the squared length of each text's words outside the index."""
         weights = (1 + np.log(counts.astype(np.float32))) * self.factor[number]
-        return weights / np.sqrt(np.bincount(text, weights**2, texts)).astype(np.float32)[text]
+        return weights / np.sqrt(np.bincount(text, weights**2, texts) + unknown).astype(np.float32)[text]
 
     def nearest(self, texts, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, cosines and positions of the k nearest examples, best first; those without a common term never count."""
         terms, text, place, counts = term_counts(texts)
         number = np.searchsorted(self.terms, terms)
         known = np.append(self.terms, np.uint64(0))[number] == terms
+        # Words that no example has weigh as the rarest ones do, and make a text less like any example.
+        other = (~known & (terms & np.uint64(1) == 0))[place]
+        strange = (1 + np.log(counts[other])) * (np.log(1 + len(self.ids)) + 0.1)
+        strange = np.bincount(text[other], strange**2, len(texts))
         known[known] = self.factor[number[known]] > 0
         used = known[place]
         text, number, counts = text[used], number[place[used]], counts[used]
-        weights = self.unit(text, number, counts, len(texts))
+        weights = self.unit(text, number, counts, len(texts), strange)
         starts = np.searchsorted(text, np.arange(0, len(texts) + TOGETHER, TOGETHER))
         for group, (start, end) in enumerate(zip(starts[:-1], starts[1:])):
             size = min(TOGETHER, len(texts) - group * TOGETHER)
