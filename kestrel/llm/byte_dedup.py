@@ -19,7 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.arrow_text import byte_weights, range_hashes, text_bytes, text_slices
-from kestrel.llm.shared_hashes import LAST, among, bucket_keys, find_shared, packed, runs_of, shared_keys, text_blocks
+from kestrel.llm.shared_hashes import (
+    LAST,
+    among,
+    bucket_keys,
+    find_shared,
+    from_bytes,
+    packed,
+    runs_of,
+    shared_keys,
+    sorted_from_bytes,
+    sorted_to_bytes,
+    text_blocks,
+    to_bytes,
+)
 
 # The differences of these eight positions give every number modulo 57 once.
 PERIOD, COVER = 57, (1, 2, 4, 14, 33, 37, 44, 53)
@@ -64,7 +77,7 @@ def _send(block: int, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, b
     first, several = bounds[:-1], np.diff(bounds) > 1
     groups = runs_of(bucket[first])
     rows = [
-        (int(bucket[first[a]]), block, *(v[first[a:b]].tobytes() for v in (hashes, ids, places)), several[a:b].tobytes())
+        (int(bucket[first[a]]), block, sorted_to_bytes(hashes[first[a:b]]), *map(to_bytes, (ids[first[a:b]], places[first[a:b]], several[a:b])))
         for a, b in zip(groups[:-1], groups[1:])
     ]
     columns = zip(*rows) if rows else [[]] * 6
@@ -73,11 +86,12 @@ def _send(block: int, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, b
 
 
 def _joined(table, column: str, kind) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind)] + [np.frombuffer(b, kind) for b in table.column(column).to_pylist()])
+    read = sorted_from_bytes if column == "hashes" else from_bytes
+    return np.concatenate([np.zeros(0, kind)] + [read(b, kind) for b in table.column(column).to_pylist()])
 
 
 def _first_holders(number: int):
-    """Answers each block with the first holder of those of its hashes that stand in several places."""
+    """Answers each block with the first holder of those of its hashes that stand in several places; place -1 is any earlier one."""
 
     def answer(table):
         import pyarrow as pa
@@ -88,13 +102,15 @@ def _first_holders(number: int):
         bounds = runs_of(hashes[order])
         holder = np.empty(len(order), np.int64)
         holder[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
-        wanted = several | (holder != np.arange(len(order)))
+        earlier = (ids[holder] != ids) | (places[holder] != places)
+        wanted = several | earlier
+        ids, places = np.where(earlier, 0, ids), np.where(earlier, np.int32(-1), places)
         rows, start = [], 0
         for block, sent in zip(table.column("block").to_pylist(), table.column("hashes").to_pylist()):
             own = np.arange(start, start := start + len(sent) // 8)
             own = own[wanted[own]]
             if len(own):
-                rows.append((block, number, hashes[own].tobytes(), ids[holder[own]].tobytes(), places[holder[own]].tobytes()))
+                rows.append((block, number, sorted_to_bytes(hashes[own]), to_bytes(ids[own]), to_bytes(places[own])))
         columns = zip(*rows) if rows else [[]] * 5
         types = [pa.int32()] * 2 + [pa.binary()] * 3
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["block", "round", "hashes", "ids", "places"])
@@ -133,7 +149,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_i
     Returns one row per input row: the id, `n_bytes`, `n_removed`, `n_spans`
     (removed runs) and the remaining bytes, as binary since a cut may split a
     character, under the name of the text column. Null and empty texts have no
-    bytes. Rows without an id rank last.
+    bytes. Rows without an id rank last. Of rows that share an id, none loses a
+    string to another that holds it at the same place.
     """
     if length < PERIOD + CUT_BYTES:
         raise ValueError(f"a string needs at least {PERIOD + CUT_BYTES} bytes")

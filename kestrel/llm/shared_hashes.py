@@ -29,7 +29,25 @@ def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame,
     blocks = F.lit(-(-size // BLOCK_BYTES) or 1)
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST)))
     texts = docs.select(number.alias("id"), whole_text(text_col).alias("body"))
-    return texts.select(F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), "id", "body"), -(-size // BUCKET_BYTES) or 1
+    return texts.select(F.pmod(F.xxhash64("id", "body"), blocks).cast("int").alias("block"), "id", "body"), -(-size // BUCKET_BYTES) or 1
+
+
+def to_bytes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: those that are mostly zero lie together and compress away."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_bytes(data: bytes, kind) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def sorted_to_bytes(values: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them, which are short where numbers are many."""
+    return to_bytes(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def sorted_from_bytes(data: bytes, kind) -> np.ndarray:
+    return np.cumsum(from_bytes(data, kind), dtype=kind)
 
 
 def bucket_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -54,7 +72,7 @@ def packed(block: int, keys: np.ndarray):
     for start, end in zip(groups[:-1], groups[1:]):
         bucket = int(distinct[start] >> HIGH)
         low, high = np.searchsorted(again, [np.uint64(bucket) << HIGH, np.uint64(bucket + 1) << HIGH])
-        rows.append((bucket, block, distinct[start:end].astype(np.uint32).tobytes(), again[low:high].astype(np.uint32).tobytes()))
+        rows.append((bucket, block, *(sorted_to_bytes(k.astype(np.uint32)) for k in (distinct[start:end], again[low:high]))))
     columns = zip(*rows) if rows else [[]] * 4
     types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "block", "hashes", "again"])
@@ -63,11 +81,10 @@ def packed(block: int, keys: np.ndarray):
 def _answer(table):
     import pyarrow as pa
 
-    sent = [np.frombuffer(h, np.uint32) for h in table.column("hashes").to_pylist()]
-    again = [np.frombuffer(h, np.uint32) for h in table.column("again").to_pylist()]
+    sent, again = ([sorted_from_bytes(h, np.uint32) for h in table.column(c).to_pylist()] for c in ("hashes", "again"))
     every = np.sort(np.concatenate(sent + again))  # a hash that one block holds twice comes in both lists
     shared = np.unique(every[1:][every[1:] == every[:-1]])
-    held = [own[np.isin(own, shared, assume_unique=True)].tobytes() for own in sent]
+    held = [sorted_to_bytes(own[np.isin(own, shared, assume_unique=True)]) for own in sent]
     return pa.table([table.column("block"), table.column("bucket"), pa.array(held, pa.binary())], ["block", "bucket", "hashes"])
 
 
@@ -79,7 +96,7 @@ def find_shared(sent: DataFrame) -> DataFrame:
 def shared_keys(table) -> np.ndarray:
     """The sorted keys of one block's answers."""
     keys = [
-        np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(b) << HIGH
+        sorted_from_bytes(h, np.uint32).astype(np.uint64) | np.uint64(b) << HIGH
         for b, h in zip(table.column("bucket").to_pylist(), table.column("hashes").to_pylist())
     ]
     return np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
