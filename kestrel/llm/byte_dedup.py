@@ -37,6 +37,7 @@ from kestrel.llm.shared_hashes import (
 # The differences of these eight positions give every number modulo 57 once.
 PERIOD, COVER = 57, (1, 2, 4, 14, 33, 37, 44, 53)
 CUT_BYTES, CUT_MASK = 8, np.uint64(63)
+TEXT_PER_BUCKET = 16 << 20  # windows come with their holders, so a bucket serves less text than one of plain keys
 SENT = "bucket int, block int, hashes binary, ids binary, places binary, several binary"
 FIRSTS = "block int, round int, hashes binary, ids binary, places binary"
 KEPT = "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, body binary"
@@ -70,9 +71,9 @@ def _send(block: int, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, b
     """One row per bucket: each hash once with its first holder in this block, and whether there are several."""
     import pyarrow as pa
 
-    bucket = (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
-    order = np.lexsort((places, ids, hashes, bucket))
-    hashes, ids, places, bucket = hashes[order], ids[order], places[order], bucket[order]
+    order = np.lexsort((places, ids, hashes))
+    hashes, ids, places = hashes[order], ids[order], places[order]
+    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)  # ranges of hashes, so that steps stay short
     bounds = runs_of(hashes)
     first, several = bounds[:-1], np.diff(bounds) > 1
     groups = runs_of(bucket[first])
@@ -154,7 +155,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_i
     """
     if length < PERIOD + CUT_BYTES:
         raise ValueError(f"a string needs at least {PERIOD + CUT_BYTES} bytes")
-    blocks, buckets = text_blocks(docs, id_col, text_col)
+    blocks, buckets = text_blocks(docs, id_col, text_col, TEXT_PER_BUCKET)
     anchor = length - PERIOD + 1
 
     def number_of(table) -> int:
