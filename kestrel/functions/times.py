@@ -22,3 +22,9 @@ def checked_utc_seconds(time: Column, what: str = "time") -> Column:
     """As ``utc_seconds``, but a text that is no such time fails the job with an error that shows it."""
     seconds = utc_seconds(time)
     return F.when(time.isNotNull() & seconds.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), time))).otherwise(seconds)
+
+
+def checked_date(day: Column, what: str = "date") -> Column:
+    """The date of a text ``yyyy-MM-dd``; any other text fails the job with an error that shows it."""
+    date = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date"))
+    return F.when(day.isNotNull() & date.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), day))).otherwise(date)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import baskets, city_reports, keywords, visits
+from kestrel.operators import baskets, city_reports, keywords, retention, visits
 from kestrel.operators import clickstream as cs
 from kestrel.session import read_table
 
@@ -67,3 +67,13 @@ def city_activity_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_category_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's interest in category 1 and in all others."""
     return city_reports.city_category_interest(read_table(spark, tables_dir, "visit_actions"), 1)
+
+
+def search_keyword_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which search keywords lead to orders in the same session."""
+    return keywords.search_keyword_conversion(read_table(spark, tables_dir, "visit_actions"))
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the users first seen on a day come back on later days."""
+    return retention.retention_cohorts(read_table(spark, tables_dir, "visit_actions"))

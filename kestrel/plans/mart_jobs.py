@@ -1,10 +1,10 @@
-"""Jobs that join several tables into marts and profiles."""
+"""Jobs that build marts, profiles and the session table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import marts, profiles
+from kestrel.operators import marts, profiles, sessions
 from kestrel.session import new_work_dir, read_table
 
 
@@ -20,3 +20,10 @@ def product_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per user: actions, sessions, posts, followers, followed accounts and category interests."""
     return profiles.user_profiles(*(read_table(spark, tables_dir, name) for name in ("visit_actions", "posts", "follow_events")))
+
+
+def session_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session table, written once and read back: pages, clicks and unpaid products per session."""
+    table = new_work_dir(spark, "sessions")
+    sessions.session_table(read_table(spark, tables_dir, "visit_actions")).write.parquet(table)
+    return spark.read.parquet(table)
