@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import cells, feed, suggestions
+from kestrel.operators import cells, feed, influence, suggestions
 from kestrel.operators.textlogs import lines_under
 from kestrel.session import new_work_dir, read_table
 
@@ -68,6 +68,11 @@ def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.follow_suggestions(spark.read.schema("follower bigint, followee bigint").parquet(path), 10)
 
 
+def user_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's followers and its PageRank in the current follower graph."""
+    return influence.influence_rank(follow_edges_current(spark, tables_dir))
+
+
 def _inbox(spark, tables_dir):
     edges = feed.current_edges(read_table(spark, tables_dir, "follow_events"))
     return feed.inbox(edges, read_table(spark, tables_dir, "posts"), 2)
