@@ -32,9 +32,23 @@ from pyspark.sql import functions as F
 
 CELL = ["row_key", "family", "qualifier"]
 STORE_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
+HISTORY_SCHEMA = "row_key string, family string, qualifier string, value string, from_seq bigint, to_seq bigint"
 STORE_SCHEMA = "row_key string, family string, qualifier string, ts bigint, value string"
 
 
+def _apply(versions: dict, op: str, ts, value, max_versions: int) -> None:
+    """Apply one write to a cell's kept ``versions``, a value per ``ts``."""
+    if op == "put":
+        versions[int(ts)] = value
+        while len(versions) > max_versions:
+            del versions[min(versions)]
+    elif op == "delete_latest":
+        if versions:
+            del versions[max(versions)]
+    elif op == "delete_column":
+        versions.clear()
+
+
 def _replay_sorted(max_versions: int):
     """Replay writes arriving sorted by (cell, seq), one partition at a time.
 
@@ -57,15 +71,7 @@ def _replay_sorted(max_versions: int):
                     if cell is not None:
                         emit(cell, versions, out)
                     cell, versions = key, {}
-                if op == "put":
-                    versions[int(ts)] = value
-                    while len(versions) > max_versions:
-                        del versions[min(versions)]
-                elif op == "delete_latest":
-                    if versions:
-                        del versions[max(versions)]
-                elif op == "delete_column":
-                    versions.clear()
+                _apply(versions, op, ts, value, max_versions)
             yield _frame(out)
         if cell is not None:
             tail: list = []
@@ -117,6 +123,51 @@ def apply_writes(writes: DataFrame, max_versions: int = 1) -> DataFrame:
     return simple.select(*STORE_COLUMNS).unionByName(stepwise)
 
 
+def _periods_sorted(max_versions: int):
+    """Periods of shown values from writes arriving sorted by (cell, seq), one cell's versions in memory at a time."""
+
+    def periods(batches):
+        cell, versions, shown, since = None, {}, (), None
+        for pdf in batches:
+            out: list = []
+            for *key, seq, op, ts, value in pdf[[*CELL, "seq", "op", "ts", "value"]].itertuples(index=False):
+                if key != cell:
+                    if shown:
+                        out.append((*cell, *shown, since, None))
+                    cell, versions, shown = key, {}, ()
+                _apply(versions, op, ts, value, max_versions)
+                # An empty tuple stands for a cell that shows nothing, which differs from one that shows NULL.
+                now = (versions[max(versions)],) if versions else ()
+                if now != shown:
+                    if shown:
+                        out.append((*cell, *shown, since, seq))
+                    shown, since = now, seq
+            yield _history_frame(out)
+        if shown:
+            yield _history_frame([(*cell, *shown, since, None)])
+
+    return periods
+
+
+def _history_frame(rows: list) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[*CELL, "value", "from_seq", "to_seq"], dtype=object)
+    return frame.astype({"from_seq": "int64", "to_seq": "Int64"})
+
+
+def value_history(writes: DataFrame, max_versions: int = 3) -> DataFrame:
+    """One row per period in which a cell shows the same value: the writes that began and ended it.
+
+    A cell shows its version with the greatest ``ts``. ``to_seq`` is NULL while the
+    period lasts, so those rows are the newest values of the store. Every write can
+    depend on all before it, so a cell's writes are read in order by one task; they
+    stream through it sorted, and only the kept versions are held.
+    """
+    if max_versions <= 0:
+        raise ValueError("max_versions must be positive")
+    ordered = writes.select(*CELL, "seq", "op", "ts", "value").repartition(*CELL).sortWithinPartitions(*CELL, "seq")
+    return ordered.mapInPandas(_periods_sorted(max_versions), HISTORY_SCHEMA)
+
+
 def write_store(cells: DataFrame, out_dir: str, partitions: int | None = None) -> None:
     """Write a store version, range-partitioned and sorted by row key."""
     n = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))

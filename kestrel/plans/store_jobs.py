@@ -48,6 +48,11 @@ def cells_copy_columns(spark: SparkSession, tables_dir: str, qualifiers=("name",
     return spark.read.parquet(out)
 
 
+def cells_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value each cell showed, from which write to which."""
+    return cells.value_history(read_table(spark, tables_dir, "cell_writes"), 3)
+
+
 def cells_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load tab-delimited fruit rows into a new versioned table, one cell per field."""
     lines = lines_under(read_table(spark, tables_dir, "text_lines"), "landing/fruit/")

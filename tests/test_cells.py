@@ -77,3 +77,48 @@ def test_load_rows_last_line_wins(spark):
     )
     got = sorted((r.qualifier, r.value, r.ts) for r in cells.load_rows(lines, 99).collect())
     assert got == [("color", "green", 99), ("name", "pear", 99)]
+
+
+def history_by_hand(writes: pd.DataFrame, n: int) -> list[tuple]:
+    """Every cell's shown value after each write, from a list of versions; then runs of equal values."""
+    out = []
+    for key, group in writes.sort_values("seq").groupby(["row_key", "family", "qualifier"]):
+        versions, shown = [], []
+        for seq, op, ts, value in group[["seq", "op", "ts", "value"]].itertuples(index=False):
+            if op == "put":
+                versions = sorted([v for v in versions if v[0] != ts] + [(ts, value)], key=lambda v: v[0])[-n:]
+            else:
+                versions = versions[:-1] if op == "delete_latest" else []
+            shown.append((seq, versions[-1][1:] if versions else "nothing"))
+        starts = [s for before, s in zip([(0, "nothing"), *shown], shown) if before[1] != s[1]]
+        ends = [seq for seq, _ in starts[1:]] + [None]
+        out += [(*key, *value, seq, end) for (seq, value), end in zip(starts, ends) if value != "nothing"]
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_history_matches_values_shown_after_each_write(spark, request, which):
+    d = request.getfixturevalue(which)
+    writes = spark.read.parquet(f"{d}/cell_writes.parquet")
+    history = cells.value_history(writes, 3)
+    table = pd.read_parquet(f"{d}/cell_writes.parquet").astype({"value": object})
+    table["value"] = table["value"].where(table["value"].notna(), None)
+    assert same_multiset(rows_of(history), history_by_hand(table, 3))
+    newest = cells.scan_latest(cells.apply_writes(writes, 3)).select(*cells.CELL, "value")
+    assert same_multiset(rows_of(history.where("to_seq IS NULL").select(*cells.CELL, "value")), rows_of(newest))
+
+
+def test_history_keeps_null_apart_from_nothing(spark):
+    rows = [
+        (1, "r", "f", "q", 10, "put", None),
+        (2, "r", "f", "q", 20, "put", None),  # still NULL: the period goes on
+        (3, "r", "f", "q", 5, "put", "old"),  # older version: not shown
+        (4, "r", "f", "q", 30, "put", ""),
+        (5, "r", "f", "q", 0, "delete_latest", None),
+        (6, "r", "f", "q", 0, "delete_column", None),
+        (7, "r", "f", "q", 0, "delete_latest", None),  # nothing left to delete
+        (8, "r", "f", "q", 1, "put", "new"),
+    ]
+    found = [tuple(r)[3:] for r in cells.value_history(spark.createDataFrame(rows, WRITES)).orderBy("from_seq").collect()]
+    assert found == [(None, 1, 4), ("", 4, 5), (None, 5, 6), ("new", 8, None)]
+    assert cells.value_history(spark.createDataFrame([], WRITES)).collect() == []
