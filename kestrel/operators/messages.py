@@ -151,17 +151,16 @@ def _typed_field(v, name: str, types: tuple[str, ...], cast: str):
     return F.when(kind.isin(list(types)), F.expr(f"variant_get({v}, '$.{name}', '{cast}')"))
 
 
-def click_json_fields(messages: DataFrame, topic: str = "clicks") -> DataFrame:
-    """Parse JSON click values into typed columns and render canonical JSON back.
+def typed_clicks(records: DataFrame) -> DataFrame:
+    """(partition, offset, value, user_id, page_id, action) of records whose value is a JSON click.
 
     Values are parsed to VARIANT so each field's JSON type can be checked: a
     missing or ill-typed field (a quoted number, a numeric action) is NULL,
     and a value that is not a JSON object gives all three NULL. Objects the
     strict parser refuses (repeated keys) are read by the lenient JSON reader
-    instead. The rendering drops NULL fields and white space.
+    instead.
     """
-    recs = distinct_records(messages.where(F.col("topic") == topic))
-    parsed = recs.select("partition", "offset", "value", F.expr("try_parse_json(value)").alias("_v"))
+    parsed = records.select("partition", "offset", "value", F.expr("try_parse_json(value)").alias("_v"))
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     lenient = F.from_json("value", CLICK_SCHEMA, {"mode": "PERMISSIVE"})
     # As the only element of an array, a value cannot have text behind its object.
@@ -175,7 +174,12 @@ def click_json_fields(messages: DataFrame, topic: str = "clicks") -> DataFrame:
         F.when(one & F.col("_v").isNull(), lenient[name]).when(one & is_object, expr).alias(name)
         for name, expr in strict.items()
     ]
-    typed = parsed.select("partition", "offset", *fields)
+    return parsed.select("partition", "offset", "value", *fields)
+
+
+def click_json_fields(messages: DataFrame, topic: str = "clicks") -> DataFrame:
+    """Parse JSON click values into typed columns and render canonical JSON back, without NULL fields and white space."""
+    typed = typed_clicks(distinct_records(messages.where(F.col("topic") == topic)))
     return typed.select(
         "partition", "offset", "user_id", "page_id", "action",
         F.to_json(F.struct("user_id", "page_id", "action")).alias("json"),

@@ -1,11 +1,8 @@
 """A running ad report over a stream of click log lines: clicks and distinct users per day, province, city and ad.
 
 Exact distinct users need every user of every ad, so that is what the state holds:
-clicks per (day, province, city, ad, user). It is a table, not operator memory.
-Each micro-batch adds the counts of its own lines under its batch id; a batch that
-runs again after a failure replaces its own counts, and late lines simply add to
-their day. Every so often a batch writes all counts so far, merged, so a report
-reads that one and the few batches after it.
+clicks per (day, province, city, ad, user). It is a table, not operator memory, and
+each micro-batch adds the counts of its own lines.
 """
 
 from __future__ import annotations
@@ -14,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.streaming.sinks import run_batches
+from kestrel.streaming.tallies import BatchTallies
 
 GOOD_LINE = r"^[0-9]{13}( [^ ]+){4} *\z"
 KEYS = ["day", "province", "city", "ad"]
-STATE = "day date, province string, city string, ad string, user string, clicks bigint, upto bigint, since bigint"
+STATE = "day date, province string, city string, ad string, user string, clicks bigint"
 QUARANTINE = "path string, line_no bigint, line string, batch_id bigint"
 
 
@@ -34,14 +32,13 @@ def parse_ad_clicks(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", "line", good.alias("good"), day.alias("day"), *texts)
 
 
-def user_clicks(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    """Clicks per day, province, city, ad and user of all batches, or of those before a batch id."""
-    rows = spark.read.schema(STATE).parquet(f"{out_dir}/clicks")
-    if before is not None:
-        rows = rows.where(F.col("upto") < before)
-    merged = rows.where("since = 0").agg(F.max("upto")).first()[0]
-    current = rows.where((F.col("upto") > merged) | ((F.col("upto") == merged) & (F.col("since") == 0))) if merged is not None else rows
-    return current.groupBy(*KEYS, "user").agg(F.sum("clicks").alias("clicks"))
+def _summed(clicks: DataFrame) -> DataFrame:
+    return clicks.groupBy(*KEYS, "user").agg(F.sum("clicks").alias("clicks"))
+
+
+def user_clicks(spark: SparkSession, out_dir: str, merge_every: int = 10) -> BatchTallies:
+    """Clicks per day, province, city, ad and user."""
+    return BatchTallies(spark, f"{out_dir}/clicks", STATE, _summed, merge_every)
 
 
 def run_ad_report(lines: DataFrame, out_dir: str, checkpoint: str, merge_every: int = 10, until_done: bool = True):
@@ -55,11 +52,7 @@ def run_ad_report(lines: DataFrame, out_dir: str, checkpoint: str, merge_every:
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_ad_clicks(batch).persist()
         counts = parsed.where("good").groupBy(*KEYS, "user").agg(F.count(F.lit(1)).alias("clicks"))
-        merges = batch_id > 0 and batch_id % merge_every == 0
-        if merges:
-            earlier = user_clicks(spark, out_dir, before=batch_id)
-            counts = counts.unionByName(earlier).groupBy(*KEYS, "user").agg(F.sum("clicks").alias("clicks"))
-        counts.write.mode("overwrite").parquet(f"{out_dir}/clicks/upto={batch_id}/since={0 if merges else batch_id}")
+        user_clicks(spark, out_dir, merge_every).write(batch_id, counts)
         parsed.where("NOT good").select("path", "line_no", "line").write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         parsed.unpersist()
 
@@ -68,7 +61,7 @@ def run_ad_report(lines: DataFrame, out_dir: str, checkpoint: str, merge_every:
 
 def read_ad_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The report as of the last finished batch."""
-    return user_clicks(spark, out_dir).groupBy(*KEYS).agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"))
+    return user_clicks(spark, out_dir).read().groupBy(*KEYS).agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"))
 
 
 def read_bad_lines(spark: SparkSession, out_dir: str) -> DataFrame:
