@@ -13,6 +13,8 @@ from kestrel.llm.components import smallest_reachable
 from kestrel.llm.shared_hashes import LAST, among, bucket_keys, find_shared, packed, runs_of, shared_keys, text_blocks
 from kestrel.session import new_work_dir
 
+# A block's texts come back with all their shingles, several times their size, so blocks are small.
+BLOCK_BYTES = 4 << 20
 SKETCH = 64
 LEAST_OVERLAP = 26
 SAMPLE = 256
@@ -104,7 +106,7 @@ def _candidates(docs: DataFrame, percent: int, length: int, id_col: str, text_co
     A document with more shingles of its own than the similarity allows has none.
     """
     spark = docs.sparkSession
-    blocks, buckets = text_blocks(docs, id_col, text_col)
+    blocks, buckets = text_blocks(docs, id_col, text_col, block_bytes=BLOCK_BYTES)
     blocks.mapInArrow(_measure(length), SETS).write.parquet(f"{path}/sets")
     sets = spark.read.schema(SETS).parquet(f"{path}/sets")
     heads = sets.where("n > 0").groupBy("n", "sum1", "sum2").agg(F.min(F.struct("id", "block")).alias("head"))

@@ -23,10 +23,12 @@ LOW = np.uint64(0xFFFFFFFF)
 HIGH = np.uint64(32)
 
 
-def text_blocks(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, int]:
+def text_blocks(
+    docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int = BUCKET_BYTES, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, int]:
     """`block`, `id` and `body` of each document, and how many buckets suit the corpus; rows without an id rank last."""
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks = F.lit(-(-size // BLOCK_BYTES) or 1)
+    blocks = F.lit(-(-size // block_bytes) or 1)
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST)))
     texts = docs.select(number.alias("id"), whole_text(text_col).alias("body"))
     return texts.select(F.pmod(F.xxhash64("id", "body"), blocks).cast("int").alias("block"), "id", "body"), -(-size // bucket_bytes) or 1
