@@ -1,10 +1,12 @@
 """Token ids of whole texts, with a cache of words that a task has seen.
 
 The tokenizers library does the encoding. Both kinds of vocabulary used here
-split a text before a single space and around a single line break and encode
-each part alone, so a part's ids can be kept and reused: natural text repeats its words. A part that is one word
-of Latin letters goes straight to the tokenizer's BPE model; every other part
-goes through its whole chain of normaliser, splitter and model.
+split a text before a single space, around a single line break and between a
+letter or digit and a mark, and encode each part alone, so a part's ids can be
+kept and reused: natural text repeats its words. Arrow cuts the texts, looks up
+the distinct parts and puts their ids in place, so Python handles new parts only.
+One that is a word of Latin letters goes straight to the tokenizer's BPE model;
+every other goes through its whole chain of normaliser, splitter and model.
 """
 
 from __future__ import annotations
@@ -14,14 +16,16 @@ import re
 from array import array
 from functools import cache
 
-MAX_CACHED_WORDS = 150_000
+MAX_CACHED_WORDS = 1_000_000  # of about 50 bytes each, ids included
 MAX_CACHED_WORD_LENGTH = 48
 BATCH = 20_000
+ENCODED_BYTES = 8 << 20  # of text at once: the more, the fewer distinct parts to each text
 
-MARKS = ",.!?;:"
-LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A mark behind one of these starts a token of its own; behind other characters it may not.
+MARK_IN_WORD = "([0-9A-Za-zÀ-ÖØ-öø-ÿ])([,.!?;:])"
 # A space between other white space can share a token with what stands before it.
-SPACE_IN_SPACE = re.compile(r"[^\S ] \s")
+SPACE_IN_SPACE = re.compile(r" [^\S ](?<=[^\S ] [^\S ])")
 # A line break beside other white space can share a token with it; a single space after it can't.
 BREAK_IN_SPACE = re.compile(r"\n(?<=\s\n)"), re.compile(r"\n[^\S ]")
 # Byte-level vocabularies write a byte that is no printable Latin-1 character as a character from 256 on.
@@ -34,13 +38,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_parts(text: str) -> list[str] | None:
-    """The parts of a text that tokenizers encode alone; none where a run of white space forbids cutting."""
+def marked_text(text: str) -> str | None:
+    """The text with a NUL between parts that tokenizers encode alone; none where a run of white space forbids cutting."""
     if "  " in text or "\0" in text or SPACE_IN_SPACE.search(text):
         return None
     if "\n" in text and not any(pattern.search(text) for pattern in BREAK_IN_SPACE):
         text = text.replace("\n", "\0\n\0")
-    return text.replace(" ", "\0 ").split("\0")
+    return text.replace(" ", "\0 ")
 
 
 class TextEncoder:
@@ -52,25 +56,24 @@ class TextEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import pyarrow as pa
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.lower_case = self.tokenizer.normalizer is not None
-        # A full cache becomes the older one, from which words that come up again are taken back.
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of one word, with the space before it if any, or of one run of punctuation."""
-        symbols = word.lstrip(" ").lower() if self.lower_case else word
-        if not symbols.isascii():
-            symbols = symbols.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        elif symbols[0] == " ":
-            symbols = "\u0120" + symbols[1:]
-        ids = self.words[word] = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
-        return ids
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _encode_latin(self, words: list[str]) -> list[bytes]:
+        """Ids of words of Latin letters, each with the space before it if any."""
+        if not words:
+            return []
+        text = "\0".join(words)
+        if self.lower_case:
+            text = text.replace(" ", "").lower()
+        symbols = text.encode().decode("latin-1").translate(BYTE_CHARACTERS).split(chr(BYTE_CHARACTERS[0]))
+        tokenize = self.model.tokenize
+        return [array("I", [t.id for t in tokenize(word)]).tobytes() for word in symbols]
 
     def _encode_whole(self, parts: list[str]) -> list[bytes]:
         out = []
@@ -79,53 +82,49 @@ class TextEncoder:
             out += [array("I", e.ids).tobytes() for e in encoded]
         return out
 
-    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        out, others, words = {}, [], self.words
-        for part in parts:
-            word = part.rstrip(MARKS)
-            ids = words.get(word)
-            if ids is None:
-                letters = word[word[:1] == " " :]
-                if not letters.isalpha() or not (letters.isascii() or LATIN_WORD.fullmatch(letters)):
-                    others.append(part)
-                    continue
-                ids = self._encode_word(word)
-            if len(word) != len(part):
-                marks = part[len(word) :]
-                ids += words.get(marks) or self._encode_word(marks)
-            out[part] = ids
-        out.update(zip(others, self._encode_whole(others)))
-        return out
+    def _encode_new(self, parts: list[str]) -> list[bytes]:
+        latin = list(filter(LATIN_WORD.fullmatch, parts))
+        found = dict(zip(latin, self._encode_latin(latin)))
+        others = [part for part in parts if part not in found]
+        found.update(zip(others, self._encode_whole(others)))
+        return [found[part] for part in parts]
+
+    def _part_ids(self, parts):
+        """The ids of distinct parts; the cache takes in new ones and, once full, keeps only these parts."""
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        places = pc.index_in(parts, value_set=self.words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new = parts.filter(pa.array(is_new))
+        new_ids = pa.array(self._encode_new(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        places = np.where(is_new, len(self.ids) + np.cumsum(is_new) - 1, places)
+        ids = pa.concat_arrays([self.ids, new_ids])
+        found = ids.take(pa.array(places))
+        full = len(ids) > MAX_CACHED_WORDS
+        words, ids = (parts, found) if full else (pa.concat_arrays([self.words, new]), ids)
+        short = pc.less_equal(pc.binary_length(words), MAX_CACHED_WORD_LENGTH)
+        self.words, self.ids = words.filter(short), ids.filter(short)
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in order."""
-        split = [text_parts(text) for text in texts]
-        if len(self.cache) > MAX_CACHED_WORDS:
-            self.older, self.cache = self.cache, {}
-            self.words.clear()
-        cache = self.cache
-        wanted: set[str] = set()
-        for parts in split:
-            if parts is not None:
-                wanted.update(parts)
-        wanted.difference_update(cache)
-        known = {part: self.older[part] for part in wanted.intersection(self.older)}
-        cache.update(known)
-        own = self._encode_parts([part for part in wanted if part not in known])
-        long = {part: own[part] for part in own if len(part) > MAX_CACHED_WORD_LENGTH}
-        for part in long:
-            del own[part]
-        cache.update(own)
-        whole = iter(self._encode_whole([text for text, parts in zip(texts, split) if parts is None]))
-        out = []
-        for parts in split:
-            if parts is None:
-                out.append(next(whole))
-            elif long:
-                out.append(b"".join([long[p] if p in long else cache[p] for p in parts]))
-            else:
-                out.append(b"".join(map(cache.__getitem__, parts)))
-        return out
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        marked = [marked_text(text) for text in texts]
+        whole = iter(self._encode_whole([text for text, cut in zip(texts, marked) if cut is None]))
+        cut = pa.array([cut for cut in marked if cut is not None], pa.large_string())
+        split = pc.split_pattern(pc.replace_substring_regex(cut, MARK_IN_WORD, "\\1\0\\2"), "\0")
+        parts = split.values.dictionary_encode()
+        ids = self._part_ids(parts.dictionary).take(parts.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else []
+        data = memoryview(data or b"")
+        cut_ids = (bytes(data[start:end]) for start, end in zip(bounds, bounds[1:]))
+        return [next(whole) if cut is None else next(cut_ids) for cut in marked]
 
 
 @cache

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.arrow_text import text_slices
 from kestrel.llm.columns import whole_text
 from kestrel.llm.length_plan import fit_repeats, whole_repeats, window_patterns
-from kestrel.llm.tokens import text_encoder
+from kestrel.llm.tokens import ENCODED_BYTES, text_encoder
 from kestrel.operators.layout import with_position
 from kestrel.session import new_work_dir
 
@@ -88,7 +88,7 @@ def _window_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, id
         encoder = text_encoder(tokenizer)
         schema = pa.schema([(n, pa.int64()) for n in ("id", "start", "length", "doc_tokens", "ids_crc32")] + [("ids", pa.binary())])
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=ENCODED_BYTES):
                 rows = []
                 for doc, ids in zip(part.column("id").to_pylist(), encoder.encode(part.column("body").to_pylist())):
                     ids += end

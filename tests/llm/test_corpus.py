@@ -188,3 +188,13 @@ def test_encoder_is_exact_while_its_cache_turns_over(monkeypatch, name):
     for text in texts * 2:
         expected = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == expected
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json"])
+def test_encoder_knows_words_and_numbers_behind_which_other_marks_stand(name):
+    encoder, plain = tokens.TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    encoder.encode(["It was 1999, or 2000. Wasn't it?"])
+    encoder.tokenizer = encoder.model = None  # nothing is left to encode
+    text = "It was 2000, or 1999."
+    expected = plain.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == expected
