@@ -1,8 +1,9 @@
 """Token-id files: a corpus as compressed ids in document order, and back.
 
 A file is a Parquet file whose rows are groups of about GROUP_IDS ids: the
-documents' ids and lengths, how frequent each token id is, the coded blocks (see `id_coder`), each block's
-size, and each block's CRC-32 of its ids. Spark's own writer commits the files,
+documents' ids and lengths, how frequent each token id is, how much guesses
+weigh, the coded blocks (see `id_coder`), each block's size, and each block's
+CRC-32 of its ids. Spark's own writer commits the files,
 so a lost executor leaves none half written.
 """
 
@@ -22,7 +23,7 @@ from kestrel.llm.tokens import ENCODED_BYTES, text_encoder
 GROUP_IDS = 8 << 20
 GROUPS = (
     "file int, group int, ids bigint, documents array<bigint>, lengths array<bigint>, "
-    "known array<bigint>, shares array<bigint>, sizes array<bigint>, checksums array<bigint>, words binary"
+    "known array<bigint>, shares array<bigint>, weights array<bigint>, sizes array<bigint>, checksums array<bigint>, words binary"
 )
 DOCUMENTS = "file int, group int, id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
@@ -45,16 +46,16 @@ def write_token_files(
         encoder, file = text_encoder(tokenizer), TaskContext.get().partitionId()
         schema = pa.schema(
             [("file", pa.int32()), ("group", pa.int32()), ("ids", pa.int64()), ("documents", pa.list_(pa.int64()))]
-            + [(name, pa.list_(pa.int64())) for name in ("lengths", "known", "shares", "sizes", "checksums")]
+            + [(name, pa.list_(pa.int64())) for name in ("lengths", "known", "shares", "weights", "sizes", "checksums")]
             + [("words", pa.binary())]
         )
 
         def group(number: int, documents: list, parts: list[bytes]):
             raw = b"".join(parts)
-            known, shares, sizes, words = encode_blocks(np.frombuffer(raw, "<u4"))
+            *tables, words = encode_blocks(np.frombuffer(raw, "<u4"))
             checksums = [crc32(raw[i : i + 4 * BLOCK]) for i in range(0, len(raw), 4 * BLOCK)]
             lengths = [len(p) // 4 for p in parts]
-            row = [file, number, len(raw) // 4, documents, lengths, known, shares, sizes, checksums, words.tobytes()]
+            row = [file, number, len(raw) // 4, documents, lengths, *tables, checksums, words.tobytes()]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         number, held, documents, parts = 0, 0, [], []
@@ -88,7 +89,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
 
         for batch in batches:
             for row in batch.to_pylist():
-                table = (np.array(row[name], np.int64) for name in ("known", "shares", "sizes"))
+                table = (np.array(row[name], np.int64) for name in ("known", "shares", "weights", "sizes"))
                 raw = decode_blocks(*table, np.frombuffer(row["words"], np.uint16), row["ids"]).astype("<u4").tobytes()
                 for i, expected in enumerate(row["checksums"]):
                     if crc32(raw[4 * BLOCK * i : 4 * BLOCK * (i + 1)]) != expected:

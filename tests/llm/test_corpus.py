@@ -1,6 +1,8 @@
 """Corpus operators against brute force on small made-up tables with odd rows."""
 
 import re
+import zlib
+from time import process_time
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from kestrel.llm import tokens
 from kestrel.llm.byte_dedup import drop_repeated_bytes
 from kestrel.llm.decontamination import find_leaks
 from kestrel.llm.exact_dedup import EXACT_COPIES_SQL, exact_copies
-from kestrel.llm.id_coder import decode_blocks, encode_blocks
+from kestrel.llm.id_coder import _add_carries, decode_blocks, encode_blocks
 from kestrel.llm.line_dedup import LINE_DEDUP_SQL, drop_repeated_lines
 from kestrel.llm.near_dedup import near_duplicates
 from kestrel.llm.packing import OpenBins, pack_documents
@@ -164,6 +166,29 @@ def test_id_coder_beats_the_frequencies_of_single_ids():
     assert (decode_blocks(*coded, words, len(ids)) == ids).all()
 
 
+def test_id_coder_costs_less_than_five_runs_of_zlib():
+    """Both directions together, on two million ids in runs that come back."""
+    random = np.random.default_rng(0)
+    runs = (random.zipf(1.3, (20_000, 8)) % 50_000).astype(np.uint32)
+    ids = runs[random.zipf(1.2, 1 << 18) % 20_000].ravel()
+    plain, coder = [], []
+    for _ in range(3):
+        start = process_time()
+        zlib.compress(ids.tobytes())
+        middle = process_time()
+        *coded, words = encode_blocks(ids)
+        assert (decode_blocks(*coded, words, len(ids)) == ids).all()
+        plain.append(middle - start)
+        coder.append(process_time() - middle)
+    assert min(coder) < 5 * min(plain)
+
+
+def test_carries_run_through_full_words():
+    full = (1 << 32) - 1
+    words, carries = np.array([7, full, full, 3, 0], np.uint32), np.array([False, False, True, True, False])
+    assert _add_carries(words, carries).tolist() == [8, 0, 0, 4, 0]
+
+
 def test_full_bins_close_first():
     bins = OpenBins(10, most=2)
     assert [bins.place(n) for n in (6, 7, 3, 9, 8, 4)] == [(0, 0), (1, 0), (1, 7), (2, 0), (3, 0), (0, 6)]
